@@ -19,9 +19,12 @@ def log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def middle_seq(df: DataFrame) -> int:
-    """A cut point in the middle of a log: its approximate median ``seq``."""
-    (mid,) = df.approxQuantile("seq", [0.5], 0.001)
-    return int(mid)
+    """A cut point in the middle of a log: halfway between its least and
+    greatest ``seq`` (one aggregate row reaches the driver)."""
+    from pyspark.sql import functions as F
+
+    lo, hi = df.agg(F.min("seq"), F.max("seq")).first()
+    return 0 if lo is None else (int(lo) + int(hi)) // 2
 
 
 def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str | None:

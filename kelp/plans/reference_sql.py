@@ -1,0 +1,204 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+The tables are views named after the logs (``text_lines``, ``color_votes``,
+``color_upserts``, ``bank_transactions``). The tests compare each job with
+its statement. DuckDB's ``lower`` uses simple case mapping, so the
+statements first apply the two full-mapping rules that differ ('İ' becomes
+'i' plus U+0307; a capital sigma ending a word becomes 'ς').
+"""
+
+from __future__ import annotations
+
+
+def _fold(x: str) -> str:
+    return (
+        "lower(regexp_replace(replace(" + x + ", 'İ', 'i̇'), "
+        "'(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g'))"
+    )
+
+
+def _day(ts: str) -> str:
+    return f"(DATE '1970-01-01' + CAST(epoch_us({ts}) // 86400000000 AS INTEGER))"
+
+
+_TOKENS = f"""
+WITH folded AS (
+  SELECT seq, log_ts, value, {_fold('value')} AS low FROM text_lines WHERE value IS NOT NULL
+), split AS (
+  SELECT seq, log_ts,
+         CASE WHEN low = '' THEN ['']
+              WHEN rtrim(low, ' ') = '' THEN CAST([] AS VARCHAR[])
+              ELSE string_split(rtrim(low, ' '), ' ') END AS t
+  FROM folded
+), toks AS (
+  SELECT seq, log_ts, unnest(t) AS word, unnest(generate_series(0, len(t) - 1)) AS pos FROM split
+)
+"""
+
+WORD_COUNT_SQL = _TOKENS + "SELECT word, CAST(count(*) AS BIGINT) AS count FROM toks GROUP BY word"
+
+WORD_COUNT_AS_OF_SQL = (
+    _TOKENS
+    + "SELECT word, CAST(count(*) AS BIGINT) AS count FROM toks "
+    "WHERE seq <= (SELECT (min(seq) + max(seq)) // 2 FROM text_lines) GROUP BY word"
+)
+
+WORD_COUNT_BY_DAY_SQL = (
+    _TOKENS
+    + f"SELECT {_day('log_ts')} AS day, word, CAST(count(*) AS BIGINT) AS count "
+    "FROM toks GROUP BY ALL"
+)
+
+WORD_COUNT_UPDATES_SQL = (
+    _TOKENS
+    + "SELECT seq, CAST(pos AS INTEGER) AS pos, word, CAST(count(*) OVER (PARTITION BY word "
+    "ORDER BY seq, pos ROWS UNBOUNDED PRECEDING) AS BIGINT) AS count FROM toks"
+)
+
+WORD_COUNT_WIRE_SQL = (
+    _TOKENS
+    + "SELECT word AS key, from_hex(lpad(to_hex(count(*)), 16, '0')) AS value FROM toks GROUP BY word"
+)
+
+TOKENIZE_LINES_SQL = _TOKENS + "SELECT seq, CAST(pos AS INTEGER) AS pos, word AS token FROM toks"
+
+TOP_WORDS_SQL = (
+    _TOKENS
+    + ", counts AS (SELECT word, CAST(count(*) AS BIGINT) AS count FROM toks GROUP BY word) "
+    "SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count "
+    "FROM counts ORDER BY count DESC, word LIMIT 100"
+)
+
+DISTINCT_WORD_COUNT_SQL = (
+    _TOKENS
+    + "SELECT CAST(count(DISTINCT word) AS BIGINT) AS words, CAST(count(*) AS BIGINT) AS tokens, "
+    "(SELECT CAST(count(value) AS BIGINT) FROM text_lines) AS lines FROM toks"
+)
+
+LOWER_CASE_TEXT_SQL = f"SELECT seq, {_fold('value')} AS value FROM text_lines"
+
+REJECTED_LINES_SQL = (
+    "SELECT seq, value, 'null_value' AS reason FROM text_lines WHERE value IS NULL"
+)
+
+_VOTES = f"""
+WITH decoded AS (
+  SELECT seq, log_ts, value,
+         {_fold("split_part(value, ',', 1)")} AS "user",
+         {_fold("split_part(value, ',', 2)")} AS color
+  FROM color_votes
+), accepted AS (
+  SELECT DISTINCT seq, log_ts, "user", color FROM decoded
+  WHERE value IS NOT NULL AND contains(value, ',')
+    AND replace(substr(value, instr(value, ',') + 1), ',', '') <> ''
+    AND color IN ('red', 'green', 'blue')
+)
+"""
+
+_VOTES_AS_OF = _VOTES.replace(
+    "FROM color_votes\n",
+    "FROM color_votes WHERE seq <= (SELECT (min(seq) + max(seq)) // 2 FROM color_votes)\n",
+)
+
+_CURRENT = """, cur AS (
+  SELECT "user", color, seq FROM accepted
+  QUALIFY row_number() OVER (PARTITION BY "user" ORDER BY seq DESC) = 1
+), counts AS (
+  SELECT c.color, CAST(count(cur."user") AS BIGINT) AS count
+  FROM (SELECT DISTINCT color FROM accepted) c LEFT JOIN cur USING (color) GROUP BY c.color
+)
+"""
+
+PARSE_VOTES_SQL = _VOTES + 'SELECT seq, "user", color FROM accepted'
+
+REJECTED_VOTES_SQL = """
+SELECT DISTINCT seq, value,
+       CASE WHEN value IS NULL THEN 'null_value' ELSE 'missing_field' END AS reason
+FROM color_votes
+WHERE value IS NULL
+   OR (contains(value, ',') AND replace(substr(value, instr(value, ',') + 1), ',', '') = '')
+"""
+
+CURRENT_USER_COLORS_SQL = _VOTES + _CURRENT + 'SELECT "user", color, seq FROM cur'
+
+FAVORITE_COLOR_COUNTS_SQL = _VOTES + _CURRENT + "SELECT color, count FROM counts"
+
+FAVORITE_COLOR_COUNTS_AS_OF_SQL = _VOTES_AS_OF + _CURRENT + "SELECT color, count FROM counts"
+
+FAVORITE_COLOR_WIRE_SQL = (
+    _VOTES + _CURRENT
+    + "SELECT color AS key, from_hex(lpad(to_hex(count), 16, '0')) AS value FROM counts"
+)
+
+COLOR_SHARE_SQL = (
+    _VOTES + _CURRENT
+    + "SELECT color, count, count / sum(count) OVER () AS share FROM counts"
+)
+
+_PREVIOUS = """, p AS (
+  SELECT seq, "user", color, lag(color) OVER (PARTITION BY "user" ORDER BY seq) AS prev FROM accepted
+)
+"""
+
+FAVORITE_COLOR_CHANGELOG_SQL = _VOTES + _PREVIOUS + """, moves AS (
+  SELECT seq, 0 AS step, color, 1 AS delta FROM p WHERE prev IS NULL
+  UNION ALL SELECT seq, 0 AS step, prev AS color, -1 AS delta FROM p WHERE prev IS NOT NULL
+  UNION ALL SELECT seq, 1 AS step, color, 1 AS delta FROM p WHERE prev IS NOT NULL
+)
+SELECT seq, CAST(step AS INTEGER) AS step, color,
+       CAST(sum(delta) OVER (PARTITION BY color ORDER BY seq, step ROWS UNBOUNDED PRECEDING) AS BIGINT) AS count
+FROM moves
+"""
+
+VOTE_CHANGES_PER_USER_SQL = _VOTES + _PREVIOUS + """
+SELECT "user", CAST(count(*) AS BIGINT) AS votes,
+       CAST(sum(CASE WHEN prev IS NOT NULL AND prev <> color THEN 1 ELSE 0 END) AS BIGINT) AS changes,
+       arg_max(color, seq) AS current_color
+FROM p GROUP BY "user"
+"""
+
+COLOR_VOTES_BY_DAY_SQL = _VOTES + f"""
+SELECT {_day('log_ts')} AS day, color, CAST(count(*) AS BIGINT) AS votes,
+       CAST(count(DISTINCT "user") AS BIGINT) AS voters
+FROM accepted GROUP BY ALL
+"""
+
+KEYED_COUNT_SQL = """
+SELECT key, CAST(count(DISTINCT seq) AS BIGINT) AS count FROM color_votes
+WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key
+"""
+
+_UPSERTS = """
+WITH latest AS (
+  SELECT * FROM color_upserts WHERE key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1
+)
+"""
+
+LATEST_BY_KEY_SQL = (
+    _UPSERTS + 'SELECT key AS "user", value AS color, seq FROM latest WHERE value IS NOT NULL'
+)
+
+UPSERT_COLOR_COUNTS_SQL = _UPSERTS + """
+SELECT c.color, CAST(count(l.key) AS BIGINT) AS count
+FROM (SELECT DISTINCT value AS color FROM color_upserts WHERE key IS NOT NULL AND value IS NOT NULL) c
+LEFT JOIN latest l ON l.value = c.color
+GROUP BY c.color
+"""
+
+COMPACT_UPSERT_LOG_SQL = (
+    _UPSERTS + "SELECT seq, log_partition, log_offset, log_ts, key, value FROM latest"
+)
+
+DELETED_USERS_SQL = _UPSERTS + """
+SELECT l.key AS "user", l.seq AS deleted_seq,
+       (SELECT arg_max(u.value, u.seq) FROM color_upserts u
+        WHERE u.key = l.key AND u.value IS NOT NULL) AS last_color
+FROM latest l WHERE l.value IS NULL
+"""
+
+DUPLICATE_DELIVERIES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS source, seq, CAST(count(*) AS BIGINT) AS copies FROM {t} "
+    "GROUP BY seq HAVING count(*) > 1"
+    for t in ("color_votes", "color_upserts", "bank_transactions")
+)

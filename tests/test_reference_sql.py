@@ -1,0 +1,81 @@
+"""Each job with a reference statement returns the statement's rows at sf0.01."""
+
+from __future__ import annotations
+
+import os
+
+import duckdb
+import pytest
+
+from kelp.jobs import quality, upserts, votes, words
+from kelp.plans import reference_sql as ref
+
+from tests.conftest import assert_same_rows
+
+CASES = {
+    "word_count": (words.word_count, ref.WORD_COUNT_SQL),
+    "word_count_as_of": (words.word_count_as_of, ref.WORD_COUNT_AS_OF_SQL),
+    "word_count_by_day": (words.word_count_by_day, ref.WORD_COUNT_BY_DAY_SQL),
+    "word_count_updates": (words.word_count_updates, ref.WORD_COUNT_UPDATES_SQL),
+    "word_count_wire": (words.word_count_wire, ref.WORD_COUNT_WIRE_SQL),
+    "tokenize_lines": (words.tokenize_lines, ref.TOKENIZE_LINES_SQL),
+    "top_words": (words.top_words, ref.TOP_WORDS_SQL),
+    "distinct_word_count": (words.distinct_word_count, ref.DISTINCT_WORD_COUNT_SQL),
+    "lower_case_text": (words.lower_case_text, ref.LOWER_CASE_TEXT_SQL),
+    "rejected_lines": (words.rejected_lines, ref.REJECTED_LINES_SQL),
+    "parse_votes": (votes.parse_votes, ref.PARSE_VOTES_SQL),
+    "rejected_votes": (votes.rejected_votes, ref.REJECTED_VOTES_SQL),
+    "current_user_colors": (votes.current_user_colors, ref.CURRENT_USER_COLORS_SQL),
+    "favorite_color_counts": (votes.favorite_color_counts, ref.FAVORITE_COLOR_COUNTS_SQL),
+    "favorite_color_counts_as_of": (votes.favorite_color_counts_as_of,
+                                    ref.FAVORITE_COLOR_COUNTS_AS_OF_SQL),
+    "favorite_color_wire": (votes.favorite_color_wire, ref.FAVORITE_COLOR_WIRE_SQL),
+    "color_share": (votes.color_share, ref.COLOR_SHARE_SQL),
+    "favorite_color_changelog": (votes.favorite_color_changelog, ref.FAVORITE_COLOR_CHANGELOG_SQL),
+    "vote_changes_per_user": (votes.vote_changes_per_user, ref.VOTE_CHANGES_PER_USER_SQL),
+    "color_votes_by_day": (votes.color_votes_by_day, ref.COLOR_VOTES_BY_DAY_SQL),
+    "keyed_count": (votes.keyed_count, ref.KEYED_COUNT_SQL),
+    "latest_by_key": (upserts.latest_by_key, ref.LATEST_BY_KEY_SQL),
+    "upsert_color_counts": (upserts.upsert_color_counts, ref.UPSERT_COLOR_COUNTS_SQL),
+    "compact_upsert_log": (upserts.compact_upsert_log, ref.COMPACT_UPSERT_LOG_SQL),
+    "deleted_users": (upserts.deleted_users, ref.DELETED_USERS_SQL),
+    "duplicate_deliveries": (quality.duplicate_deliveries, ref.DUPLICATE_DELIVERIES_SQL),
+}
+
+TABLES = ("text_lines", "color_votes", "color_upserts", "bank_transactions")
+
+
+def _duck(tables_dir, sql):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    return con.execute(sql).fetchall()
+
+
+def _spark_rows(df):
+    return [tuple(r) for r in df.collect()]
+
+
+def _as_naive_utc(rows):
+    import datetime as dt
+
+    fixed = []
+    for r in rows:
+        fixed.append(tuple(
+            v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+            if isinstance(v, dt.datetime) and v.tzinfo is not None else v
+            for v in r))
+    return fixed
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])
+def test_job_matches_reference_sql(spark, data_dir, name, sf):
+    job, sql = CASES[name]
+    tables_dir = os.path.join(data_dir, sf)
+    if not os.path.isdir(tables_dir):
+        pytest.skip(f"no {sf} tables")
+    actual = _spark_rows(job(spark, tables_dir))
+    expected = _as_naive_utc(_duck(tables_dir, sql))
+    assert_same_rows(actual, expected, digits=9)
