@@ -25,7 +25,7 @@ from kelp.functions.transactions import (
     parse_payload,
     payload_columns,
 )
-from kelp.operators import Running, keyed_fold, keyed_running, one_per_seq, quantiles
+from kelp.operators import Running, keep_where, keyed_fold, keyed_running, one_per_seq, quantiles
 
 TX_COLUMNS = ["seq", "name", "amount", "time", "time_ok"]
 DEFAULT_QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.9, 0.99)
@@ -53,9 +53,8 @@ def accepted(log: DataFrame, fallback_time: Column | None = None,
              extra: tuple[str, ...] = ()) -> DataFrame:
     """Accepted transactions (``TX_COLUMNS`` plus ``extra``), repeated
     deliveries still present."""
-    return decode(log, fallback_time).where(F.col("status") == ACCEPTED).select(
-        *TX_COLUMNS, *extra
-    )
+    return keep_where(decode(log, fallback_time), F.col("status") == ACCEPTED,
+                      [*TX_COLUMNS, *extra])
 
 
 def decode_transactions(log: DataFrame, fallback_time: Column | None = None) -> DataFrame:
@@ -66,12 +65,8 @@ def decode_transactions(log: DataFrame, fallback_time: Column | None = None) ->
 
 def rejected_transactions(log: DataFrame) -> DataFrame:
     """One row per rejected record: ``seq``, ``value``, ``reason``."""
-    return (
-        decode(log, F.lit(None).cast("timestamp"))
-        .where(F.col("status").isin(*REJECT_REASONS))
-        .select("seq", "value", F.col("status").alias("reason"))
-        .distinct()
-    )
+    d = decode(log, F.lit(None).cast("timestamp")).withColumnRenamed("status", "reason")
+    return keep_where(d, F.col("reason").isin(*REJECT_REASONS), ["seq", "value", "reason"]).distinct()
 
 
 def _floor_epoch(t: Column) -> Column:
@@ -203,7 +198,9 @@ def normalize_times(log: DataFrame) -> DataFrame:
     """Records whose payload is an object with a text time: ``seq``,
     ``time_text``, ``time_ok``, ``instant`` (ms) and ``printed``."""
     d = decode(log, F.lit(None).cast("timestamp"))
-    return d.where(F.col("is_object") & F.col("time_is_text")).select(
+    kept = keep_where(d, F.col("is_object") & F.col("time_is_text"),
+                      ["seq", "time_text", "time_ok", "time"])
+    return kept.select(
         "seq", "time_text", "time_ok",
         F.when(F.col("time_ok"), F.col("time")).alias("instant"),
         F.when(F.col("time_ok"), instant_text(F.col("time"))).alias("printed"),
@@ -276,9 +273,8 @@ def repeated_payloads(log: DataFrame, fallback_time: Column | None = None) -> Da
     The first ``seq`` per payload is a hash aggregate; joining it back is a
     shuffle join on the payload text, where adaptive execution splits a
     payload that repeats very often."""
-    records = decode(log, fallback_time).where(F.col("value").isNotNull()).select(
-        "seq", "value", (F.col("status") == ACCEPTED).alias("accepted")
-    ).distinct()
+    d = decode(log, fallback_time).withColumn("accepted", F.col("status") == ACCEPTED)
+    records = keep_where(d, F.col("value").isNotNull(), ["seq", "value", "accepted"]).distinct()
     first = records.groupBy("value").agg(F.min("seq").alias("first_seq"))
     return records.join(first, "value").where(F.col("seq") > F.col("first_seq")).select(
         "seq", "first_seq", "accepted"

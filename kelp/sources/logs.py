@@ -27,9 +27,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read a log table (parquet) with the declared log schema."""
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+def read_log(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """Read a log table (parquet) with the declared log schema.
+
+    With ``spread``, a log whose scan yields fewer partitions than the
+    session has cores (one large row group, say) is dealt round-robin over
+    the cores, so that per-record decoding is not left to one task. Logs of
+    many files already scan in parallel and are left as they are.
+    """
+    df = spark.read.schema(LOG_SCHEMA).parquet(path)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_log_stream(

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from kelp.functions import instant_text, tokens
+from kelp.operators import keep_where
 from kelp.plans import balances, votes
 from kelp.sources import BatchLogSink, read_batch_log, read_log_stream
 from kelp.streaming import state as st
@@ -173,9 +174,10 @@ def read_latest_values(spark: SparkSession, out_dir: str) -> DataFrame:
 def _decoded_stream(spark, log_dir, files_per_batch):
     raw = read_log_stream(spark, log_dir, files_per_batch)
     decoded = balances.decode(raw)
-    accepted = decoded.where(F.col("status") == "accepted")
-    rejected = decoded.where(F.col("status").isin(*balances.REJECT_REASONS)).select(
-        "seq", "value", F.col("status").alias("reason"))
+    accepted = keep_where(decoded, F.col("status") == "accepted",
+                          [*balances.TX_COLUMNS, "time_text"])
+    rejected = keep_where(decoded.withColumnRenamed("status", "reason"),
+                          F.col("reason").isin(*balances.REJECT_REASONS), ["seq", "value", "reason"])
     return accepted, rejected
 
 
@@ -225,9 +227,9 @@ def start_decoded_transactions(spark: SparkSession, log_dir: str, out_dir: str,
     raw = read_log_stream(spark, log_dir, files_per_batch)
     decoded = balances.decode(raw, fallback_time)
 
-    typed = decoded.where(F.col("status") == "accepted").select(*balances.TX_COLUMNS)
-    rejected = decoded.where(F.col("status").isin(*balances.REJECT_REASONS)).select(
-        "seq", "value", F.col("status").alias("reason"))
+    typed = keep_where(decoded, F.col("status") == "accepted", balances.TX_COLUMNS)
+    rejected = keep_where(decoded.withColumnRenamed("status", "reason"),
+                          F.col("reason").isin(*balances.REJECT_REASONS), ["seq", "value", "reason"])
     return [
         _start(typed, "decoded_transactions",
                BatchLogSink(f"{out_dir}/transactions", seq_high_water=True), checkpoint_dir),
