@@ -25,7 +25,15 @@ from kelp.functions.transactions import (
     parse_payload,
     payload_columns,
 )
-from kelp.operators import Running, keep_where, keyed_fold, keyed_running, one_per_seq, quantiles
+from kelp.operators import (
+    Running,
+    bucket_width,
+    keep_where,
+    keyed_fold,
+    keyed_running,
+    one_per_seq,
+    quantiles,
+)
 
 TX_COLUMNS = ["seq", "name", "amount", "time", "time_ok"]
 DEFAULT_QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.9, 0.99)
@@ -69,6 +77,12 @@ def rejected_transactions(log: DataFrame) -> DataFrame:
     return keep_where(d, F.col("reason").isin(*REJECT_REASONS), ["seq", "value", "reason"]).distinct()
 
 
+def _width(log: DataFrame, rows_per_bucket: int | None) -> int:
+    """Seq-range width for running scans, sized on the raw log's ``seq``."""
+    kw = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
+    return bucket_width(log, "seq", **kw)
+
+
 def _floor_epoch(t: Column) -> Column:
     return F.greatest(t, epoch())
 
@@ -99,13 +113,12 @@ def running_balances(log: DataFrame, fallback_time: Column | None = None,
 
     A running scan per account split into seq ranges (see
     :mod:`kelp.operators.scan`); copies are dropped inside its shuffle."""
-    kw = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
     tx = accepted(log, fallback_time).select("seq", "name", "amount", "time")
     out = keyed_running(
         tx, ["name"], ["seq"],
         {"count": Running("count"), "balance": Running("sum", "amount"),
          "latest": Running("max", "time")},
-        distinct_rows=True, **kw,
+        distinct_rows=True, width=_width(log, rows_per_bucket),
     )
     return out.select("seq", "name", F.col("count").cast("bigint").alias("count"), "balance",
                       _floor_epoch(F.col("latest")).alias("time"))
@@ -141,10 +154,9 @@ def late_transactions(log: DataFrame, fallback_time: Column | None = None,
     """Accepted transactions dated before the account's stored time (the
     later of the epoch and the latest earlier time): ``seq``, ``name``,
     ``time``, ``stored_time``."""
-    kw = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
     tx = accepted(log, fallback_time).select("seq", "name", "time")
     out = keyed_running(tx, ["name"], ["seq"], {"before": Running("max", "time", before=True)},
-                        distinct_rows=True, **kw)
+                        distinct_rows=True, width=_width(log, rows_per_bucket))
     stored = F.coalesce(_floor_epoch(F.col("before")), epoch())
     return out.select("seq", "name", "time", stored.alias("stored_time")).where(
         F.col("time") < F.col("stored_time")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from kelp.functions import field, fold_case, long_to_bytes, only_empty_fields_after_first, utc_day
 from kelp.operators import (
     Running,
+    bucket_width,
     count_current,
     distinct_estimate,
     keyed_running,
@@ -104,10 +105,15 @@ def color_share(log: DataFrame) -> DataFrame:
     return counts.select("color", "count", (F.col("count") / total).alias("share"))
 
 
-def _with_previous_color(votes: DataFrame, rows_per_bucket: int | None) -> DataFrame:
+def _width(log: DataFrame, rows_per_bucket: int | None) -> int:
     kw = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
+    return bucket_width(log, "seq", **kw)
+
+
+def _with_previous_color(votes: DataFrame, width: int) -> DataFrame:
     return keyed_running(
-        votes, ["user"], ["seq"], {"prev": Running("prev", "color")}, distinct_rows=True, **kw
+        votes, ["user"], ["seq"], {"prev": Running("prev", "color")}, distinct_rows=True,
+        width=width,
     )
 
 
@@ -121,14 +127,14 @@ def favorite_color_changelog(log: DataFrame, rows_per_bucket: int | None = None)
     popular color never lands whole on one task: the previous color per user,
     then the running count per color over the signed moves."""
     votes = accepted_votes(log).select("seq", "user", "color")
-    with_prev = _with_previous_color(votes, rows_per_bucket)
+    width = _width(log, rows_per_bucket)
+    with_prev = _with_previous_color(votes, width)
     moves = with_prev.select(
         "seq", F.explode(signed_moves(F.col("prev"), F.col("color"))).alias("m")
     ).select("seq", F.col("m.step").alias("step"), F.col("m.group").alias("color"),
              F.col("m.delta").cast("bigint").alias("delta"))
-    kw = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
     counted = keyed_running(moves, ["color"], ["seq", "step"],
-                            {"count": Running("sum", "delta")}, **kw)
+                            {"count": Running("sum", "delta")}, width=width)
     return counted.select("seq", F.col("step").cast("int"), "color",
                           F.col("count").cast("bigint").alias("count"))
 
@@ -137,7 +143,7 @@ def vote_changes_per_user(log: DataFrame, rows_per_bucket: int | None = None) ->
     """``user``, ``votes`` (accepted), ``changes`` (votes whose color differs
     from the user's previous vote) and ``current_color``."""
     votes = accepted_votes(log).select("seq", "user", "color")
-    with_prev = _with_previous_color(votes, rows_per_bucket)
+    with_prev = _with_previous_color(votes, _width(log, rows_per_bucket))
     changed = (F.col("prev").isNotNull() & (F.col("prev") != F.col("color"))).cast("bigint")
     return with_prev.groupBy("user").agg(
         F.count(F.lit(1)).alias("votes"),
