@@ -10,11 +10,18 @@ statements first apply the two full-mapping rules that differ ('İ' becomes
 from __future__ import annotations
 
 
+# Characters the final-sigma rule skips over (case-ignorable): apostrophes,
+# period, colon, middle dot, combining marks, format characters, modifiers
+# (the apostrophe doubled, as it sits in a SQL string literal).
+_CASE_IGNORABLE = "''’.:·\\p{Mn}\\p{Me}\\p{Cf}\\p{Lm}\\p{Sk}"
+
+
 def _fold(x: str) -> str:
-    return (
-        "lower(regexp_replace(replace(" + x + ", 'İ', 'i̇'), "
-        "'(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g'))"
+    ci = _CASE_IGNORABLE
+    final_sigma = (
+        f"'(\\pL[{ci}]*)Σ([{ci}]*)([^\\pL{ci}]|$)', '\\1ς\\2\\3', 'g'"
     )
+    return f"lower(regexp_replace(replace({x}, 'İ', 'i̇'), {final_sigma}))"
 
 
 def _day(ts: str) -> str:
