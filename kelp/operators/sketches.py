@@ -65,7 +65,13 @@ def frequent_items(df: DataFrame, item: str, share: float, error: float,
         F.col("item").isNotNull()
     ).mapInPandas(_misra_gries(counters), "item string, count double, total bigint")
     if checkpoint:
-        summaries = summaries.checkpoint(eager=True)
+        from kelp.session import checkpoint_root
+
+        try:
+            checkpoint_root(df.sparkSession)
+            summaries = summaries.checkpoint(eager=True)
+        except RuntimeError:
+            pass  # no shared checkpoint folder: the summaries are computed twice
     n = summaries.agg(F.sum("total")).first()[0] or 0
     return (
         summaries.where(F.col("item").isNotNull())
