@@ -5,7 +5,7 @@ from kelp.operators.dedupe import one_per_seq
 from kelp.operators.fold import keyed_fold
 from kelp.operators.latest import compact, current_table, last_non_null, latest_per_key
 from kelp.operators.scan import Running, bucket_width, keyed_running
-from kelp.operators.select import keep_where
+from kelp.operators.select import fail_on_rejects, keep_where
 from kelp.operators.sketches import distinct_estimate, frequent_items, quantiles
 
 __all__ = [
@@ -15,6 +15,7 @@ __all__ = [
     "count_current",
     "current_table",
     "distinct_estimate",
+    "fail_on_rejects",
     "frequent_items",
     "keyed_count",
     "keyed_fold",

@@ -15,3 +15,14 @@ from pyspark.sql import functions as F
 def keep_where(df: DataFrame, cond: Column, columns: list[str]) -> DataFrame:
     """Rows of ``df`` where ``cond`` holds, projected to ``columns``."""
     return df.select(F.inline(F.when(cond, F.array(F.struct(*columns)))))
+
+
+def fail_on_rejects(df: DataFrame, reason: str = "reason", seq: str = "seq") -> DataFrame:
+    """Raise on the first rejected record instead of setting it aside (for
+    pipelines that must stop on bad input). ``df`` holds the rejects."""
+    check = F.when(
+        F.col(reason).isNotNull(),
+        F.raise_error(F.concat(F.lit("rejected record seq="), F.col(seq).cast("string"),
+                               F.lit(": "), F.col(reason))),
+    )
+    return df.select(check.alias("_check")).where(F.col("_check").isNotNull())

@@ -28,6 +28,7 @@ from kelp.functions.transactions import (
 from kelp.operators import (
     Running,
     bucket_width,
+    fail_on_rejects,
     keep_where,
     keyed_fold,
     keyed_running,
@@ -65,9 +66,16 @@ def accepted(log: DataFrame, fallback_time: Column | None = None,
                       [*TX_COLUMNS, *extra])
 
 
-def decode_transactions(log: DataFrame, fallback_time: Column | None = None) -> DataFrame:
+def decode_transactions(log: DataFrame, fallback_time: Column | None = None,
+                        on_error: str = "reject") -> DataFrame:
     """One typed row per accepted record: ``seq``, ``name``, ``amount``,
-    ``time``, ``time_ok``."""
+    ``time``, ``time_ok``. With ``on_error="fail"`` the job raises on the
+    first record that would be rejected instead (checked before decoding
+    results are returned)."""
+    if on_error == "fail":
+        fail_on_rejects(rejected_transactions(log)).collect()
+    elif on_error != "reject":
+        raise ValueError(f"on_error must be 'reject' or 'fail', not {on_error!r}")
     return one_per_seq(accepted(log, fallback_time))
 
 

@@ -3,7 +3,9 @@
 from kelp.sources.logs import (
     LOG_COLUMNS,
     LOG_SCHEMA,
+    from_kafka_records,
     kafka_read_options,
+    kafka_write_options,
     read_log,
     read_log_stream,
     table_path,
@@ -19,7 +21,9 @@ __all__ = [
     "LOG_COLUMNS",
     "LOG_SCHEMA",
     "BatchLogSink",
+    "from_kafka_records",
     "kafka_read_options",
+    "kafka_write_options",
     "keyed_record",
     "read_batch_log",
     "read_log",

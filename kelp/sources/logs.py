@@ -69,6 +69,18 @@ def kafka_read_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
     }
 
 
+def kafka_write_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
+    """Options for writing keyed records (``key``, ``value`` columns) to Kafka
+    with an idempotent producer that waits for all replicas."""
+    return {
+        "kafka.bootstrap.servers": bootstrap_servers,
+        "topic": topic,
+        "kafka.acks": "all",
+        "kafka.retries": "3",
+        "kafka.enable.idempotence": "true",
+    }
+
+
 def from_kafka_records(df: DataFrame, seq: Column | None = None) -> DataFrame:
     """Map Kafka source columns onto the log columns.
 

@@ -5,6 +5,7 @@ from kelp.streaming.jobs import (
     read_current_balances,
     read_latest_values,
     read_running_balances,
+    read_state,
     read_vote_log,
     read_word_count_changelog,
     read_word_counts,
@@ -24,6 +25,7 @@ __all__ = [
     "read_current_balances",
     "read_latest_values",
     "read_running_balances",
+    "read_state",
     "read_vote_log",
     "read_word_count_changelog",
     "read_word_counts",

@@ -36,6 +36,12 @@ def _start(df: DataFrame, name: str, sink, checkpoint_dir: str, mode: str = "app
     return writer.start()
 
 
+def read_state(spark: SparkSession, checkpoint_dir: str, query: str) -> DataFrame:
+    """Inspect a streaming query's state (keys and values per state-store
+    partition) from its checkpoint, read as a batch table."""
+    return spark.read.format("statestore").load(f"{checkpoint_dir.rstrip('/')}/{query}")
+
+
 def run_to_end(queries: list[StreamingQuery]) -> None:
     """Wait until each query has processed all available input and stopped."""
     for q in queries:

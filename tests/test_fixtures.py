@@ -235,3 +235,13 @@ def test_incremental_merge_is_idempotent(spark):
     whole = balances.account_balances(log, fixed_time()).collect()
     assert_same_rows(merged.collect(), whole)
     assert_same_rows(again.collect(), whole)
+
+
+def test_fail_on_error(spark):
+    import pytest
+
+    log = make_log(spark, ['{"name":"a","amount":1,"time":"2020-01-01T00:00:00Z"}', "[1]"])
+    with pytest.raises(Exception, match="rejected record seq=1"):
+        balances.decode_transactions(log, fixed_time(), on_error="fail")
+    ok = make_log(spark, ['{"name":"a","amount":1,"time":"2020-01-01T00:00:00Z"}'])
+    assert balances.decode_transactions(ok, fixed_time(), on_error="fail").count() == 1

@@ -114,6 +114,9 @@ def test_stream_balances_survive_failure_and_restart(spark, scratch_dir):
                      balances.account_balances(log).collect())
     rejects = read_batch_log(spark, f"{out_dir}/rejects").select("seq", "reason").collect()
     assert sorted(tuple(r) for r in rejects) == [(4, "bad_name"), (9, "malformed_json")]
+    state = s.read_state(spark, cp, "running_balances").select(
+        "key.name", "value.groupState.count").collect()
+    assert sorted(tuple(r) for r in state) == [("Ann", 3), ("Bo", 3), ("ann", 1)]
 
 
 def test_stream_decode_and_export(spark, scratch_dir):
