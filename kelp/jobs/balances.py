@@ -51,6 +51,10 @@ def balance_changelog_json(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(f"{target}/accounts")
 
 
+def daily_closing_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return balances.daily_closing_balances(_tx(spark, tables_dir))
+
+
 def account_balances_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balances.account_balances_json(_tx(spark, tables_dir))
 

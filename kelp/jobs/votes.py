@@ -73,6 +73,10 @@ def vote_changes_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return votes.vote_changes_per_user(log(spark, tables_dir, COLOR_VOTES))
 
 
+def color_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return votes.color_transitions(log(spark, tables_dir, COLOR_VOTES))
+
+
 def color_votes_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return votes.color_votes_by_day(log(spark, tables_dir, COLOR_VOTES))
 

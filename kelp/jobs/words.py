@@ -51,6 +51,10 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     return words.top_words(log(spark, tables_dir, TEXT_LINES), k)
 
 
+def top_words_by_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return words.top_words_by_day(log(spark, tables_dir, TEXT_LINES), k)
+
+
 def distinct_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.distinct_word_count(log(spark, tables_dir, TEXT_LINES))
 

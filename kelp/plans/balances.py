@@ -132,6 +132,26 @@ def running_balances(log: DataFrame, fallback_time: Column | None = None,
                       _floor_epoch(F.col("latest")).alias("time"))
 
 
+def daily_closing_balances(log: DataFrame, fallback_time: Column | None = None,
+                           rows_per_bucket: int | None = None) -> DataFrame:
+    """Each account's balance at the end of every UTC day (of the record
+    time) on which it had an accepted transaction: ``name``, ``day``,
+    ``count``, ``balance``, ``time`` after the day's last transaction."""
+    tx = accepted(log, fallback_time, extra=("log_ts",)).select(
+        "seq", "name", "amount", "time", utc_day(F.col("log_ts")).alias("day"))
+    out = keyed_running(
+        tx, ["name"], ["seq"],
+        {"count": Running("count"), "balance": Running("sum", "amount"),
+         "latest": Running("max", "time")},
+        distinct_rows=True, width=_width(log, rows_per_bucket),
+    )
+    last = out.groupBy("name", "day").agg(
+        F.max_by(F.struct("count", "balance", "latest"), "seq").alias("s"))
+    return last.select("name", "day", F.col("s.count").cast("bigint").alias("count"),
+                       F.col("s.balance").alias("balance"),
+                       _floor_epoch(F.col("s.latest")).alias("time"))
+
+
 def balance_document(count: Column, balance: Column, time: Column) -> Column:
     """``{"count":C,"balance":B,"time":"T"}`` with no spaces."""
     return F.concat(

@@ -209,3 +209,19 @@ DUPLICATE_DELIVERIES_SQL = " UNION ALL ".join(
     "GROUP BY seq HAVING count(*) > 1"
     for t in ("color_votes", "color_upserts", "bank_transactions")
 )
+
+TOP_WORDS_BY_DAY_SQL = (
+    _TOKENS
+    + f""", counts AS (
+  SELECT {_day('log_ts')} AS day, word, CAST(count(*) AS BIGINT) AS count FROM toks GROUP BY ALL
+)
+SELECT day, CAST(rank AS INTEGER) AS rank, word, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY count DESC, word) AS rank FROM counts
+) WHERE rank <= 10
+"""
+)
+
+COLOR_TRANSITIONS_SQL = _VOTES + _PREVIOUS + """
+SELECT prev AS from_color, color AS to_color, CAST(count(*) AS BIGINT) AS votes
+FROM p WHERE prev IS NOT NULL GROUP BY ALL
+"""

@@ -152,6 +152,19 @@ def vote_changes_per_user(log: DataFrame, rows_per_bucket: int | None = None) ->
     )
 
 
+def color_transitions(log: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
+    """How users move between colors: ``from_color``, ``to_color`` and
+    ``votes``, over every accepted vote that follows an earlier accepted vote
+    of the same user (repeats of the same color included)."""
+    votes = accepted_votes(log).select("seq", "user", "color")
+    with_prev = _with_previous_color(votes, _width(log, rows_per_bucket))
+    return (
+        with_prev.where(F.col("prev").isNotNull())
+        .groupBy(F.col("prev").alias("from_color"), F.col("color").alias("to_color"))
+        .agg(F.count(F.lit(1)).alias("votes"))
+    )
+
+
 def color_votes_by_day(log: DataFrame) -> DataFrame:
     """Accepted votes as cast per UTC day and color: ``votes`` and distinct
     ``voters``."""

@@ -76,6 +76,16 @@ def top_words(log: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
+def top_words_by_day(log: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words of each UTC day (ties by word): ``day``,
+    ``rank``, ``word``, ``count``. Ranking runs per day over that day's
+    counts; a day's vocabulary, not its tokens, reaches one task."""
+    counts = word_count_by_day(log)
+    order = Window.partitionBy("day").orderBy(F.col("count").desc(), F.col("word").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("day", "rank", "word", "count")
+
+
 def distinct_word_count(log: DataFrame) -> DataFrame:
     """One row: distinct ``words``, all ``tokens``, ``lines`` with a value."""
     per_word = word_count(log).select(

@@ -152,3 +152,16 @@ def test_quality_reports(case):
         folded.setdefault(n.strip(" ").lower(), []).append(n)
     want = [(f, n, counts[n]) for f, ns in folded.items() if len(ns) > 1 for n in ns]
     _assert_rows([tuple(x) for x in balances.name_case_variants(log, fb()).collect()], want)
+
+
+def test_daily_closing_balances(case):
+    log, records = case
+    from tests.bank_model import running
+
+    rows, _ = running(records)
+    day_of = {r["seq"]: r["log_ts"].date() for r, _d in records}
+    last = {}
+    for seq, name, c, b, t in rows:
+        last[(name, day_of[seq])] = (name, day_of[seq], c, b, t)
+    got = [tuple(r) for r in balances.daily_closing_balances(log, fb()).collect()]
+    _assert_rows(got, list(last.values()))

@@ -20,6 +20,7 @@ CASES = {
     "word_count_wire": (words.word_count_wire, ref.WORD_COUNT_WIRE_SQL),
     "tokenize_lines": (words.tokenize_lines, ref.TOKENIZE_LINES_SQL),
     "top_words": (words.top_words, ref.TOP_WORDS_SQL),
+    "top_words_by_day": (words.top_words_by_day, ref.TOP_WORDS_BY_DAY_SQL),
     "distinct_word_count": (words.distinct_word_count, ref.DISTINCT_WORD_COUNT_SQL),
     "lower_case_text": (words.lower_case_text, ref.LOWER_CASE_TEXT_SQL),
     "rejected_lines": (words.rejected_lines, ref.REJECTED_LINES_SQL),
@@ -34,6 +35,7 @@ CASES = {
     "favorite_color_changelog": (votes.favorite_color_changelog, ref.FAVORITE_COLOR_CHANGELOG_SQL),
     "vote_changes_per_user": (votes.vote_changes_per_user, ref.VOTE_CHANGES_PER_USER_SQL),
     "color_votes_by_day": (votes.color_votes_by_day, ref.COLOR_VOTES_BY_DAY_SQL),
+    "color_transitions": (votes.color_transitions, ref.COLOR_TRANSITIONS_SQL),
     "keyed_count": (votes.keyed_count, ref.KEYED_COUNT_SQL),
     "latest_by_key": (upserts.latest_by_key, ref.LATEST_BY_KEY_SQL),
     "upsert_color_counts": (upserts.upsert_color_counts, ref.UPSERT_COLOR_COUNTS_SQL),
