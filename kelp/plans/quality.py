@@ -34,3 +34,12 @@ def duplicate_deliveries(logs: dict[str, DataFrame]) -> DataFrame:
         )
         found = dup if found is None else found.unionByName(dup)
     return found
+
+
+# DuckDB statement of what duplicate_deliveries returns (used by the tests).
+
+DUPLICATE_DELIVERIES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS source, seq, CAST(count(*) AS BIGINT) AS copies FROM {t} "
+    "GROUP BY seq HAVING count(*) > 1"
+    for t in ("color_votes", "color_upserts", "bank_transactions")
+)

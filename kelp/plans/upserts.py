@@ -48,3 +48,39 @@ def deleted_users(log: DataFrame) -> DataFrame:
     return per_key.where(F.col("_last").isNull()).select(
         F.col("key").alias("user"), "deleted_seq", "last_color"
     )
+
+
+# DuckDB statements of what the jobs above return (used by the tests).
+
+_UPSERTS = """
+WITH latest AS (
+  SELECT * FROM color_upserts WHERE key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1
+)
+"""
+
+
+LATEST_BY_KEY_SQL = (
+    _UPSERTS + 'SELECT key AS "user", value AS color, seq FROM latest WHERE value IS NOT NULL'
+)
+
+
+UPSERT_COLOR_COUNTS_SQL = _UPSERTS + """
+SELECT c.color, CAST(count(l.key) AS BIGINT) AS count
+FROM (SELECT DISTINCT value AS color FROM color_upserts WHERE key IS NOT NULL AND value IS NOT NULL) c
+LEFT JOIN latest l ON l.value = c.color
+GROUP BY c.color
+"""
+
+
+COMPACT_UPSERT_LOG_SQL = (
+    _UPSERTS + "SELECT seq, log_partition, log_offset, log_ts, key, value FROM latest"
+)
+
+
+DELETED_USERS_SQL = _UPSERTS + """
+SELECT l.key AS "user", l.seq AS deleted_seq,
+       (SELECT arg_max(u.value, u.seq) FROM color_upserts u
+        WHERE u.key = l.key AND u.value IS NOT NULL) AS last_color
+FROM latest l WHERE l.value IS NULL
+"""

@@ -25,6 +25,7 @@ from kelp.operators import (
     latest_per_key,
     signed_moves,
 )
+from kelp.plans.sql_text import fold_sql, utc_day_sql
 
 ALLOWED_COLORS = ("red", "green", "blue")
 
@@ -190,3 +191,113 @@ def keyed_count_distinct(log: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.count_distinct("seq").alias("count"))
     )
+
+
+# DuckDB statements of what the jobs above return (used by the tests).
+
+_VOTES = f"""
+WITH decoded AS (
+  SELECT seq, log_ts, value,
+         {fold_sql("split_part(value, ',', 1)")} AS "user",
+         {fold_sql("split_part(value, ',', 2)")} AS color
+  FROM color_votes
+), accepted AS (
+  SELECT DISTINCT seq, log_ts, "user", color FROM decoded
+  WHERE value IS NOT NULL AND contains(value, ',')
+    AND replace(substr(value, instr(value, ',') + 1), ',', '') <> ''
+    AND color IN ('red', 'green', 'blue')
+)
+"""
+
+
+_VOTES_AS_OF = _VOTES.replace(
+    "FROM color_votes\n",
+    "FROM color_votes WHERE seq <= (SELECT (min(seq) + max(seq)) // 2 FROM color_votes)\n",
+)
+
+
+_CURRENT = """, cur AS (
+  SELECT "user", color, seq FROM accepted
+  QUALIFY row_number() OVER (PARTITION BY "user" ORDER BY seq DESC) = 1
+), counts AS (
+  SELECT c.color, CAST(count(cur."user") AS BIGINT) AS count
+  FROM (SELECT DISTINCT color FROM accepted) c LEFT JOIN cur USING (color) GROUP BY c.color
+)
+"""
+
+
+PARSE_VOTES_SQL = _VOTES + 'SELECT seq, "user", color FROM accepted'
+
+
+REJECTED_VOTES_SQL = """
+SELECT DISTINCT seq, value,
+       CASE WHEN value IS NULL THEN 'null_value' ELSE 'missing_field' END AS reason
+FROM color_votes
+WHERE value IS NULL
+   OR (contains(value, ',') AND replace(substr(value, instr(value, ',') + 1), ',', '') = '')
+"""
+
+
+CURRENT_USER_COLORS_SQL = _VOTES + _CURRENT + 'SELECT "user", color, seq FROM cur'
+
+
+FAVORITE_COLOR_COUNTS_SQL = _VOTES + _CURRENT + "SELECT color, count FROM counts"
+
+
+FAVORITE_COLOR_COUNTS_AS_OF_SQL = _VOTES_AS_OF + _CURRENT + "SELECT color, count FROM counts"
+
+
+FAVORITE_COLOR_WIRE_SQL = (
+    _VOTES + _CURRENT
+    + "SELECT color AS key, from_hex(lpad(to_hex(count), 16, '0')) AS value FROM counts"
+)
+
+
+COLOR_SHARE_SQL = (
+    _VOTES + _CURRENT
+    + "SELECT color, count, count / sum(count) OVER () AS share FROM counts"
+)
+
+
+_PREVIOUS = """, p AS (
+  SELECT seq, "user", color, lag(color) OVER (PARTITION BY "user" ORDER BY seq) AS prev FROM accepted
+)
+"""
+
+
+FAVORITE_COLOR_CHANGELOG_SQL = _VOTES + _PREVIOUS + """, moves AS (
+  SELECT seq, 0 AS step, color, 1 AS delta FROM p WHERE prev IS NULL
+  UNION ALL SELECT seq, 0 AS step, prev AS color, -1 AS delta FROM p WHERE prev IS NOT NULL
+  UNION ALL SELECT seq, 1 AS step, color, 1 AS delta FROM p WHERE prev IS NOT NULL
+)
+SELECT seq, CAST(step AS INTEGER) AS step, color,
+       CAST(sum(delta) OVER (PARTITION BY color ORDER BY seq, step ROWS UNBOUNDED PRECEDING) AS BIGINT) AS count
+FROM moves
+"""
+
+
+VOTE_CHANGES_PER_USER_SQL = _VOTES + _PREVIOUS + """
+SELECT "user", CAST(count(*) AS BIGINT) AS votes,
+       CAST(sum(CASE WHEN prev IS NOT NULL AND prev <> color THEN 1 ELSE 0 END) AS BIGINT) AS changes,
+       arg_max(color, seq) AS current_color
+FROM p GROUP BY "user"
+"""
+
+
+COLOR_TRANSITIONS_SQL = _VOTES + _PREVIOUS + """
+SELECT prev AS from_color, color AS to_color, CAST(count(*) AS BIGINT) AS votes
+FROM p WHERE prev IS NOT NULL GROUP BY ALL
+"""
+
+
+COLOR_VOTES_BY_DAY_SQL = _VOTES + f"""
+SELECT {utc_day_sql('log_ts')} AS day, color, CAST(count(*) AS BIGINT) AS votes,
+       CAST(count(DISTINCT "user") AS BIGINT) AS voters
+FROM accepted GROUP BY ALL
+"""
+
+
+KEYED_COUNT_SQL = """
+SELECT key, CAST(count(DISTINCT seq) AS BIGINT) AS count FROM color_votes
+WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kelp.functions import fold_case, long_to_bytes, tokens, utc_day
 from kelp.operators import Running, bucket_width, distinct_estimate, frequent_items, keyed_running
+from kelp.plans.sql_text import fold_sql, utc_day_sql
 
 
 def token_rows(log: DataFrame) -> DataFrame:
@@ -131,3 +132,88 @@ def approx_top_words(log: DataFrame, share: float = 0.001, error: float = 0.0001
     """Words above ``share`` of all tokens with estimates within ``error``
     (bounded-memory summaries; see :func:`kelp.operators.frequent_items`)."""
     return frequent_items(token_rows(log).select("word"), "word", share, error)
+
+
+# DuckDB statements of what the jobs above return (used by the tests).
+
+_TOKENS = f"""
+WITH folded AS (
+  SELECT seq, log_ts, value, {fold_sql('value')} AS low FROM text_lines WHERE value IS NOT NULL
+), split AS (
+  SELECT seq, log_ts,
+         CASE WHEN low = '' THEN ['']
+              WHEN rtrim(low, ' ') = '' THEN CAST([] AS VARCHAR[])
+              ELSE string_split(rtrim(low, ' '), ' ') END AS t
+  FROM folded
+), toks AS (
+  SELECT seq, log_ts, unnest(t) AS word, unnest(generate_series(0, len(t) - 1)) AS pos FROM split
+)
+"""
+
+
+WORD_COUNT_SQL = _TOKENS + "SELECT word, CAST(count(*) AS BIGINT) AS count FROM toks GROUP BY word"
+
+
+WORD_COUNT_AS_OF_SQL = (
+    _TOKENS
+    + "SELECT word, CAST(count(*) AS BIGINT) AS count FROM toks "
+    "WHERE seq <= (SELECT (min(seq) + max(seq)) // 2 FROM text_lines) GROUP BY word"
+)
+
+
+WORD_COUNT_BY_DAY_SQL = (
+    _TOKENS
+    + f"SELECT {utc_day_sql('log_ts')} AS day, word, CAST(count(*) AS BIGINT) AS count "
+    "FROM toks GROUP BY ALL"
+)
+
+
+WORD_COUNT_UPDATES_SQL = (
+    _TOKENS
+    + "SELECT seq, CAST(pos AS INTEGER) AS pos, word, CAST(count(*) OVER (PARTITION BY word "
+    "ORDER BY seq, pos ROWS UNBOUNDED PRECEDING) AS BIGINT) AS count FROM toks"
+)
+
+
+WORD_COUNT_WIRE_SQL = (
+    _TOKENS
+    + "SELECT word AS key, from_hex(lpad(to_hex(count(*)), 16, '0')) AS value FROM toks GROUP BY word"
+)
+
+
+TOKENIZE_LINES_SQL = _TOKENS + "SELECT seq, CAST(pos AS INTEGER) AS pos, word AS token FROM toks"
+
+
+TOP_WORDS_SQL = (
+    _TOKENS
+    + ", counts AS (SELECT word, CAST(count(*) AS BIGINT) AS count FROM toks GROUP BY word) "
+    "SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count "
+    "FROM counts ORDER BY count DESC, word LIMIT 100"
+)
+
+
+TOP_WORDS_BY_DAY_SQL = (
+    _TOKENS
+    + f""", counts AS (
+  SELECT {utc_day_sql('log_ts')} AS day, word, CAST(count(*) AS BIGINT) AS count FROM toks GROUP BY ALL
+)
+SELECT day, CAST(rank AS INTEGER) AS rank, word, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY count DESC, word) AS rank FROM counts
+) WHERE rank <= 10
+"""
+)
+
+
+DISTINCT_WORD_COUNT_SQL = (
+    _TOKENS
+    + "SELECT CAST(count(DISTINCT word) AS BIGINT) AS words, CAST(count(*) AS BIGINT) AS tokens, "
+    "(SELECT CAST(count(value) AS BIGINT) FROM text_lines) AS lines FROM toks"
+)
+
+
+LOWER_CASE_TEXT_SQL = f"SELECT seq, {fold_sql('value')} AS value FROM text_lines"
+
+
+REJECTED_LINES_SQL = (
+    "SELECT seq, value, 'null_value' AS reason FROM text_lines WHERE value IS NULL"
+)
