@@ -12,7 +12,7 @@ old color when they move, and a color whose users all left stays at 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kelp.functions import field, fold_case, long_to_bytes, only_empty_fields_after_first, utc_day
@@ -70,20 +70,57 @@ def rejected_votes(log: DataFrame) -> DataFrame:
     )
 
 
-def current_user_colors(votes: DataFrame) -> DataFrame:
+def _color_index(color: Column, allowed: tuple[str, ...]) -> Column:
+    """1-based position of ``color`` in the allow-list (0 when absent)."""
+    return F.array_position(F.array(*[F.lit(c) for c in allowed]), color).cast("int")
+
+
+def _color_of(index: Column, allowed: tuple[str, ...]) -> Column:
+    return F.element_at(F.array(*[F.lit(c) for c in allowed]), index)
+
+
+def current_user_colors(votes: DataFrame, allowed: tuple[str, ...] = ALLOWED_COLORS) -> DataFrame:
     """Each user's current color from accepted votes (``seq``, ``user``,
-    ``color``): ``user``, ``color``, ``seq`` of that vote."""
-    return latest_per_key(votes, "user", "seq", ("color",)).select("user", "color", "seq")
+    ``color``): ``user``, ``color``, ``seq`` of that vote.
+
+    Colors travel as their allow-list position, so the latest-per-user
+    aggregate keeps fixed-width buffers and plans as a hash aggregate that
+    combines map-side."""
+    idx = _color_index(F.col("color"), allowed)
+    per_user = votes.groupBy("user").agg(F.max("seq").alias("seq"),
+                                         F.max_by(idx, "seq").alias("_idx"))
+    return per_user.select("user", _color_of(F.col("_idx"), allowed).alias("color"), "seq")
 
 
 def favorite_color_counts(log: DataFrame, allowed: tuple[str, ...] = ALLOWED_COLORS,
                           votes: DataFrame | None = None) -> DataFrame:
     """``color``, ``count`` of users whose current color it is; every color
     ever accepted appears, 0 included. ``votes`` may supply the accepted-vote
-    log read back from storage instead of decoding ``log``."""
+    log read back from storage instead of decoding ``log``.
+
+    One pass: per user (hash aggregate, combined map-side) the current
+    color's position and a bit mask of the colors the user ever chose; then
+    one global aggregate of per-color counts and the union of the masks."""
     votes = votes if votes is not None else accepted_votes(log, allowed)
-    current = current_user_colors(votes)
-    return count_current(current, "color", votes.select("color"))
+    if len(allowed) > 62:
+        current = current_user_colors(votes, allowed)
+        return count_current(current, "color", votes.select("color"))
+    idx = _color_index(F.col("color"), allowed)
+    per_user = votes.groupBy("user").agg(
+        F.max_by(idx, "seq").alias("cur"),
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), idx)).alias("used"),
+    )
+    totals = per_user.agg(
+        F.bit_or("used").alias("used"),
+        *[F.sum((F.col("cur") == i).cast("bigint")).alias(f"n{i}")
+          for i in range(1, len(allowed) + 1)],
+    )
+    rows = totals.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("color"), F.col(f"n{i}").alias("count"),
+                 (F.col("used").bitwiseAND(F.lit(1 << i)) != 0).alias("seen"))
+        for i, c in enumerate(allowed, start=1)
+    ])).alias("r"))
+    return rows.where(F.col("r.seen")).select("r.color", F.col("r.count").cast("bigint").alias("count"))
 
 
 def favorite_color_counts_as_of(log: DataFrame, cut: int) -> DataFrame:
