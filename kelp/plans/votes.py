@@ -183,11 +183,13 @@ def vote_changes_per_user(log: DataFrame, rows_per_bucket: int | None = None) ->
     votes = accepted_votes(log).select("seq", "user", "color")
     with_prev = _with_previous_color(votes, _width(log, rows_per_bucket))
     changed = (F.col("prev").isNotNull() & (F.col("prev") != F.col("color"))).cast("bigint")
-    return with_prev.groupBy("user").agg(
+    per_user = with_prev.groupBy("user").agg(
         F.count(F.lit(1)).alias("votes"),
         F.sum(changed).alias("changes"),
-        F.max_by("color", "seq").alias("current_color"),
+        F.max_by(_color_index(F.col("color"), ALLOWED_COLORS), "seq").alias("_idx"),
     )
+    return per_user.select("user", "votes", "changes",
+                           _color_of(F.col("_idx"), ALLOWED_COLORS).alias("current_color"))
 
 
 def color_transitions(log: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
