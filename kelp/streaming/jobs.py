@@ -43,11 +43,19 @@ def read_state(spark: SparkSession, checkpoint_dir: str, query: str) -> DataFram
 
 
 def run_to_end(queries: list[StreamingQuery]) -> None:
-    """Wait until each query has processed all available input and stopped."""
+    """Wait until every query has processed all available input and stopped;
+    then raise the first failure, if any."""
+    errors = []
     for q in queries:
-        q.awaitTermination()
+        try:
+            q.awaitTermination()
+        except Exception as err:  # collected so that the other queries finish too
+            errors.append(err)
+            continue
         if q.exception() is not None:
-            raise q.exception()
+            errors.append(q.exception())
+    if errors:
+        raise errors[0]
 
 
 # --------------------------------------------------------------- word counts

@@ -105,8 +105,6 @@ def test_stream_balances_survive_failure_and_restart(spark, scratch_dir):
     except Exception:
         raised = True
     assert raised
-    for q in spark.streams.active:
-        q.stop()
     s.run_to_end(s.start_running_balances(spark, log_dir, out_dir, cp))
     expected = balances.running_balances(log).collect()
     assert_same_rows(s.read_running_balances(spark, out_dir).collect(), expected)
