@@ -22,7 +22,6 @@ from kelp.operators import (
     count_current,
     distinct_estimate,
     keyed_running,
-    latest_per_key,
     signed_moves,
 )
 from kelp.plans.sql_text import fold_sql, utc_day_sql
