@@ -35,6 +35,7 @@ from kelp.operators import (
     one_per_seq,
     quantiles,
 )
+from kelp.plans.sql_text import fold_sql
 
 TX_COLUMNS = ["seq", "name", "amount", "time", "time_ok"]
 DEFAULT_QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.9, 0.99)
@@ -371,3 +372,73 @@ def merge_balances(balances: DataFrame, merged_seq: int | None, log: DataFrame,
         .otherwise(F.col("balance") + F.col("d_balance")).alias("balance"),
         F.greatest(F.col("time"), F.col("d_time")).alias("time"),
     )
+
+
+# DuckDB statements of what several jobs above return (used by the tests).
+# Each payload's fields are read with json_each, keeping the last occurrence
+# of a repeated field, and classified by the same rules as the decoder.
+DECODED_TRANSACTIONS_CTE = """
+WITH raw AS (
+  SELECT DISTINCT seq, key, value FROM bank_transactions
+), obj AS (
+  SELECT *, CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_object
+  FROM raw
+), fields AS (
+  SELECT o.seq, e.key AS field, e.type AS jtype, e.value AS jvalue
+  FROM obj o, json_each(CASE WHEN o.is_object THEN o.value ELSE '{}' END) e
+  WHERE e.key IN ('name', 'amount', 'time')
+  QUALIFY row_number() OVER (PARTITION BY o.seq, e.key ORDER BY e.id DESC) = 1
+), wide AS (
+  SELECT o.seq, o.key, o.value, o.is_object,
+         max(CASE WHEN field = 'name' THEN jtype END) AS name_type,
+         max(CASE WHEN field = 'name' THEN jvalue END) AS name_json,
+         max(CASE WHEN field = 'amount' THEN jtype END) AS amount_type,
+         max(CASE WHEN field = 'amount' THEN jvalue END) AS amount_json,
+         max(CASE WHEN field = 'time' THEN jtype END) AS time_type
+  FROM obj o LEFT JOIN fields f ON f.seq = o.seq
+  GROUP BY o.seq, o.key, o.value, o.is_object
+), typed AS (
+  SELECT *,
+         CASE WHEN name_type = 'VARCHAR' THEN name_json ->> '$' ELSE CAST(name_json AS VARCHAR) END AS name,
+         CASE WHEN amount_type = 'VARCHAR' THEN TRY_CAST(trim(amount_json ->> '$') AS DOUBLE)
+              WHEN amount_type IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN TRY_CAST(CAST(amount_json AS VARCHAR) AS DOUBLE)
+         END AS amount
+  FROM wide
+), decoded AS (
+  SELECT *,
+         CASE WHEN value IS NULL THEN 'dropped'
+              WHEN NOT is_object THEN 'malformed_json'
+              WHEN name_type IS NULL OR (name_type = 'VARCHAR' AND name = '') THEN 'dropped'
+              WHEN name_type IN ('NULL', 'OBJECT', 'ARRAY') THEN 'bad_name'
+              WHEN amount IS NULL THEN 'bad_amount'
+              WHEN time_type IS NULL OR time_type = 'NULL' THEN 'missing_time'
+              ELSE 'accepted' END AS status
+  FROM typed
+)
+"""
+
+REJECTED_TRANSACTIONS_SQL = DECODED_TRANSACTIONS_CTE + """
+SELECT seq, value, status AS reason FROM decoded
+WHERE status IN ('malformed_json', 'bad_name', 'bad_amount', 'missing_time')
+"""
+
+KEY_PAYLOAD_MISMATCH_SQL = DECODED_TRANSACTIONS_CTE + """
+SELECT seq, key, name FROM decoded
+WHERE status = 'accepted' AND (key IS NULL OR key <> name)
+"""
+
+NAME_CASE_VARIANTS_SQL = DECODED_TRANSACTIONS_CTE + f"""
+, per_name AS (
+  SELECT name, CAST(count(*) AS BIGINT) AS transactions, {fold_sql("trim(name, ' ')")} AS folded
+  FROM decoded WHERE status = 'accepted' GROUP BY name
+)
+SELECT folded, name, transactions FROM per_name
+QUALIFY count(*) OVER (PARTITION BY folded) > 1
+"""
+
+REPEATED_PAYLOADS_SQL = DECODED_TRANSACTIONS_CTE + """
+SELECT seq, first_seq, accepted FROM (
+  SELECT seq, status = 'accepted' AS accepted, min(seq) OVER (PARTITION BY value) AS first_seq
+  FROM decoded WHERE value IS NOT NULL
+) WHERE seq > first_seq
+"""

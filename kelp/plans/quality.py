@@ -43,3 +43,22 @@ DUPLICATE_DELIVERIES_SQL = " UNION ALL ".join(
     "GROUP BY seq HAVING count(*) > 1"
     for t in ("color_votes", "color_upserts", "bank_transactions")
 )
+
+
+# DuckDB statement of what reject_summary returns (used by the tests).
+REJECT_SUMMARY_SQL = balances.DECODED_TRANSACTIONS_CTE + """
+, line_rejects AS (
+  SELECT DISTINCT seq, 'null_value' AS reason FROM text_lines WHERE value IS NULL
+), vote_rejects AS (
+  SELECT DISTINCT seq, CASE WHEN value IS NULL THEN 'null_value' ELSE 'missing_field' END AS reason
+  FROM color_votes
+  WHERE value IS NULL
+     OR (contains(value, ',') AND replace(substr(value, instr(value, ',') + 1), ',', '') = '')
+), all_rejects AS (
+  SELECT 'text_lines' AS source, reason, seq FROM line_rejects
+  UNION ALL SELECT 'color_votes' AS source, reason, seq FROM vote_rejects
+  UNION ALL SELECT 'bank_transactions' AS source, status AS reason, seq FROM decoded
+  WHERE status IN ('malformed_json', 'bad_name', 'bad_amount', 'missing_time')
+)
+SELECT source, reason, CAST(count(*) AS BIGINT) AS records FROM all_rejects GROUP BY ALL
+"""

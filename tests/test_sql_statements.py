@@ -7,7 +7,8 @@ import os
 import duckdb
 import pytest
 
-from kelp.jobs import quality, upserts, votes, words
+from kelp.jobs import balances, quality, upserts, votes, words
+from kelp.plans import balances as balance_sql
 from kelp.plans import quality as quality_sql
 from kelp.plans import upserts as upsert_sql
 from kelp.plans import votes as vote_sql
@@ -45,6 +46,11 @@ CASES = {
     "compact_upsert_log": (upserts.compact_upsert_log, upsert_sql.COMPACT_UPSERT_LOG_SQL),
     "deleted_users": (upserts.deleted_users, upsert_sql.DELETED_USERS_SQL),
     "duplicate_deliveries": (quality.duplicate_deliveries, quality_sql.DUPLICATE_DELIVERIES_SQL),
+    "rejected_transactions": (balances.rejected_transactions, balance_sql.REJECTED_TRANSACTIONS_SQL),
+    "key_payload_mismatch": (balances.key_payload_mismatch, balance_sql.KEY_PAYLOAD_MISMATCH_SQL),
+    "name_case_variants": (balances.name_case_variants, balance_sql.NAME_CASE_VARIANTS_SQL),
+    "repeated_payloads": (balances.repeated_payloads, balance_sql.REPEATED_PAYLOADS_SQL),
+    "reject_summary": (quality.reject_summary, quality_sql.REJECT_SUMMARY_SQL),
 }
 
 TABLES = ("text_lines", "color_votes", "color_upserts", "bank_transactions")
