@@ -13,10 +13,12 @@ def _tx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.balances.decode_transactions` over the ``bank_transactions`` log of ``tables_dir``."""
     return balances.decode_transactions(_tx(spark, tables_dir))
 
 
 def rejected_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.balances.rejected_transactions` over the ``bank_transactions`` log of ``tables_dir``."""
     return balances.rejected_transactions(_tx(spark, tables_dir))
 
 
@@ -29,12 +31,13 @@ def account_balances(spark: SparkSession, tables_dir: str,
     target = output_dir(spark, "account_balances", out_dir)
     if target is None:
         return result
-    balances.rejected_transactions(raw).write.mode("overwrite").parquet(f"{target}/rejects")
-    result.repartition("name").write.mode("overwrite").parquet(f"{target}/balances")
+    balances.rejected_transactions(raw).write.parquet(f"{target}/rejects")
+    result.repartition("name").write.parquet(f"{target}/balances")
     return spark.read.parquet(f"{target}/balances")
 
 
 def running_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.balances.running_balances` over the ``bank_transactions`` log of ``tables_dir``."""
     return balances.running_balances(_tx(spark, tables_dir))
 
 
@@ -46,24 +49,27 @@ def balance_changelog_json(spark: SparkSession, tables_dir: str,
     target = output_dir(spark, "balance_changelog_json", out_dir)
     if target is None:
         return records
-    records.repartitionByRange("seq").sortWithinPartitions("seq").write.mode(
-        "overwrite").parquet(f"{target}/accounts")
+    records.repartitionByRange("seq").sortWithinPartitions("seq").write.parquet(f"{target}/accounts")
     return spark.read.parquet(f"{target}/accounts")
 
 
 def daily_closing_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.balances.daily_closing_balances` over the ``bank_transactions`` log of ``tables_dir``."""
     return balances.daily_closing_balances(_tx(spark, tables_dir))
 
 
 def account_balances_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.balances.account_balances_json` over the ``bank_transactions`` log of ``tables_dir``."""
     return balances.account_balances_json(_tx(spark, tables_dir))
 
 
 def late_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.balances.late_transactions` over the ``bank_transactions`` log of ``tables_dir``."""
     return balances.late_transactions(_tx(spark, tables_dir))
 
 
 def lowest_running_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.balances.lowest_running_balance` over the ``bank_transactions`` log of ``tables_dir``."""
     return balances.lowest_running_balance(_tx(spark, tables_dir))
 
 
@@ -75,49 +81,58 @@ def export_transactions(spark: SparkSession, tables_dir: str,
     target = output_dir(spark, "export_transactions", out_dir)
     if target is None:
         return records
-    records.repartitionByRange("seq").sortWithinPartitions("seq").write.mode(
-        "overwrite").parquet(f"{target}/transactions")
+    records.repartitionByRange("seq").sortWithinPartitions("seq").write.parquet(f"{target}/transactions")
     return spark.read.parquet(f"{target}/transactions")
 
 
 def round_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.balances.round_amounts` over the ``bank_transactions`` log of ``tables_dir``."""
     return balances.round_amounts(_tx(spark, tables_dir))
 
 
 def normalize_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.balances.normalize_times` over the ``bank_transactions`` log of ``tables_dir``."""
     return balances.normalize_times(_tx(spark, tables_dir))
 
 
 def account_activity_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.balances.account_activity_by_day` over the ``bank_transactions`` log of ``tables_dir``."""
     return balances.account_activity_by_day(_tx(spark, tables_dir))
 
 
 def balances_as_of(spark: SparkSession, tables_dir: str, cut: int | None = None) -> DataFrame:
+    """Run :func:`kelp.plans.balances.balances_as_of` over the ``bank_transactions`` log of ``tables_dir``."""
     raw = _tx(spark, tables_dir)
     return balances.balances_as_of(raw, middle_seq(raw) if cut is None else cut)
 
 
 def top_accounts_by_activity(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Run :func:`kelp.plans.balances.top_accounts_by_activity` over the ``bank_transactions`` log of ``tables_dir``."""
     return balances.top_accounts_by_activity(_tx(spark, tables_dir), k)
 
 
 def name_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.balances.name_case_variants` over the ``bank_transactions`` log of ``tables_dir``."""
     return balances.name_case_variants(_tx(spark, tables_dir))
 
 
 def key_payload_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.balances.key_payload_mismatch` over the ``bank_transactions`` log of ``tables_dir``."""
     return balances.key_payload_mismatch(_tx(spark, tables_dir))
 
 
 def approx_distinct_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.balances.approx_distinct_accounts` over the ``bank_transactions`` log of ``tables_dir``."""
     return balances.approx_distinct_accounts(_tx(spark, tables_dir))
 
 
 def approx_balance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.balances.approx_balance_quantiles` over the ``bank_transactions`` log of ``tables_dir``."""
     return balances.approx_balance_quantiles(_tx(spark, tables_dir))
 
 
 def repeated_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.balances.repeated_payloads` over the ``bank_transactions`` log of ``tables_dir``."""
     return balances.repeated_payloads(_tx(spark, tables_dir))
 
 
@@ -139,10 +154,10 @@ def incremental_balance_merge(spark: SparkSession, balances_dir: str, tables_dir
     merged_seq = spark.read.parquet(f"{balances_dir}/merged_seq").first()[0]
     raw = _tx(spark, tables_dir)
     merged = balances.merge_balances(table, merged_seq, raw)
-    merged.repartition("name").write.mode("overwrite").parquet(f"{out_dir}/balances")
+    merged.repartition("name").write.parquet(f"{out_dir}/balances")
     new_seq = raw.agg(F.max("seq")).first()[0]
     known = [s for s in (merged_seq, new_seq) if s is not None]
     top = max(known) if known else None
-    spark.createDataFrame([(top,)], "merged_seq BIGINT").write.mode("overwrite").parquet(
+    spark.createDataFrame([(top,)], "merged_seq BIGINT").write.parquet(
         f"{out_dir}/merged_seq")
     return spark.read.parquet(f"{out_dir}/balances")

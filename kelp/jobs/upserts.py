@@ -9,10 +9,12 @@ from kelp.plans import upserts
 
 
 def latest_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.upserts.latest_by_key` over the ``color_upserts`` log of ``tables_dir``."""
     return upserts.latest_by_key(log(spark, tables_dir, COLOR_UPSERTS))
 
 
 def upsert_color_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.upserts.upsert_color_counts` over the ``color_upserts`` log of ``tables_dir``."""
     return upserts.upsert_color_counts(log(spark, tables_dir, COLOR_UPSERTS))
 
 
@@ -24,9 +26,10 @@ def compact_upsert_log(spark: SparkSession, tables_dir: str,
     target = output_dir(spark, "compact_upsert_log", out_dir)
     if target is None:
         return compacted
-    compacted.repartition("key").write.mode("overwrite").parquet(f"{target}/compacted")
+    compacted.repartition("key").write.parquet(f"{target}/compacted")
     return spark.read.parquet(f"{target}/compacted")
 
 
 def deleted_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.upserts.deleted_users` over the ``color_upserts`` log of ``tables_dir``."""
     return upserts.deleted_users(log(spark, tables_dir, COLOR_UPSERTS))

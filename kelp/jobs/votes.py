@@ -17,18 +17,20 @@ def _vote_log(spark: SparkSession, tables_dir: str, job: str, out_dir: str | Non
     target = output_dir(spark, job, out_dir)
     if target is None:
         return raw, accepted, None
-    votes.rejected_votes(raw).write.mode("overwrite").parquet(f"{target}/rejects")
+    votes.rejected_votes(raw).write.parquet(f"{target}/rejects")
     (accepted.select("seq", F.col("user").alias("key"), "user", "color", "log_ts")
-     .distinct().repartition("key").write.mode("overwrite").parquet(f"{target}/vote_log"))
+     .distinct().repartition("key").write.parquet(f"{target}/vote_log"))
     written = spark.read.parquet(f"{target}/vote_log").select("seq", "log_ts", "user", "color")
     return raw, written, target
 
 
 def parse_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.votes.parse_votes` over the ``color_votes`` log of ``tables_dir``."""
     return votes.parse_votes(log(spark, tables_dir, COLOR_VOTES))
 
 
 def rejected_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.votes.rejected_votes` over the ``color_votes`` log of ``tables_dir``."""
     return votes.rejected_votes(log(spark, tables_dir, COLOR_VOTES))
 
 
@@ -47,43 +49,52 @@ def favorite_color_counts(spark: SparkSession, tables_dir: str,
     counts = votes.favorite_color_counts(raw, votes=vote_log)
     if target is None:
         return counts
-    counts.write.mode("overwrite").parquet(f"{target}/counts")
+    counts.write.parquet(f"{target}/counts")
     return spark.read.parquet(f"{target}/counts")
 
 
 def favorite_color_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.votes.favorite_color_changelog` over the ``color_votes`` log of ``tables_dir``."""
     return votes.favorite_color_changelog(log(spark, tables_dir, COLOR_VOTES))
 
 
 def favorite_color_counts_as_of(spark: SparkSession, tables_dir: str,
                                 cut: int | None = None) -> DataFrame:
+    """Run :func:`kelp.plans.votes.favorite_color_counts_as_of` over the ``color_votes`` log of ``tables_dir``."""
     raw = log(spark, tables_dir, COLOR_VOTES)
     return votes.favorite_color_counts_as_of(raw, middle_seq(raw) if cut is None else cut)
 
 
 def favorite_color_wire(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.votes.favorite_color_wire` over the ``color_votes`` log of ``tables_dir``."""
     return votes.favorite_color_wire(log(spark, tables_dir, COLOR_VOTES))
 
 
 def color_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.votes.color_share` over the ``color_votes`` log of ``tables_dir``."""
     return votes.color_share(log(spark, tables_dir, COLOR_VOTES))
 
 
 def vote_changes_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.votes.vote_changes_per_user` over the ``color_votes`` log of ``tables_dir``."""
     return votes.vote_changes_per_user(log(spark, tables_dir, COLOR_VOTES))
 
 
 def color_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.votes.color_transitions` over the ``color_votes`` log of ``tables_dir``."""
     return votes.color_transitions(log(spark, tables_dir, COLOR_VOTES))
 
 
 def color_votes_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.votes.color_votes_by_day` over the ``color_votes`` log of ``tables_dir``."""
     return votes.color_votes_by_day(log(spark, tables_dir, COLOR_VOTES))
 
 
 def approx_distinct_voters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.votes.approx_distinct_voters` over the ``color_votes`` log of ``tables_dir``."""
     return votes.approx_distinct_voters(log(spark, tables_dir, COLOR_VOTES))
 
 
 def keyed_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`kelp.plans.votes.keyed_count_distinct` over the ``color_votes`` log of ``tables_dir``."""
     return votes.keyed_count_distinct(log(spark, tables_dir, COLOR_VOTES))
