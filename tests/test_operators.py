@@ -77,3 +77,22 @@ def test_one_per_seq_keeps_negative_zero(spark):
     df = spark.createDataFrame([(1, -0.0), (1, -0.0), (2, 0.0)], "seq long, x double")
     got = sorted((r.seq, str(r.x)) for r in one_per_seq(df).collect())
     assert got == [(1, "-0.0"), (2, "0.0")]
+
+
+def test_hot_key_is_spread_over_tasks(spark):
+    """A key holding almost all records is split into seq ranges, so no task
+    receives the whole key."""
+    rows = [(i, "hot", 1.0) for i in range(3000)] + [(i, f"k{i}", 1.0) for i in range(3000, 3100)]
+    df = spark.createDataFrame(rows, "seq long, k string, x double").repartition(4)
+    out = keyed_running(df, ["k"], ["seq"], {"n": Running("count"), "s": Running("sum", "x")},
+                        rows_per_bucket=100)
+    # adaptive execution would merge these small partitions into one
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        per_task = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(per_task) > 1
+    assert max(r["count"] for r in per_task) < 1500
+    hot = out.where("k = 'hot'").agg(F.max("n"), F.max("s")).first()
+    assert tuple(hot) == (3000, 3000.0)
