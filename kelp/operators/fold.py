@@ -6,8 +6,9 @@ task: records are folded in order within each (key, seq-range) group, whose
 size is bounded, and the partial results are then folded in range order with
 ``combine(acc_so_far, acc_of_next_range)``. ``combine`` must satisfy
 ``combine(a, fold(init, xs)) == fold(a, xs)``; that holds for counts, sums,
-extremes and "latest" values. Without ``combine`` every key is folded in one
-piece, which is only safe when no key is large.
+extremes and "latest" values. A step with no such ``combine`` needs each key
+folded in one piece; that has to be asked for with ``whole_keys=True`` and is
+only safe when every key is known to be small.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ def keyed_fold(
     *,
     width: int | None = None,
     rows_per_group: int = DEFAULT_ROWS_PER_GROUP,
+    whole_keys: bool = False,
 ) -> DataFrame:
     """Fold each key's records (struct of ``order`` then ``fields``) in order.
 
@@ -40,6 +42,8 @@ def keyed_fold(
     """
     record = F.struct(*order, *fields)
     if combine is None:
+        if not whole_keys:
+            raise ValueError("keyed_fold needs combine, or whole_keys=True for small keys only")
         return df.groupBy(*keys).agg(
             F.aggregate(F.array_sort(F.collect_list(record)), init, step).alias("acc")
         )

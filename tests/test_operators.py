@@ -63,7 +63,8 @@ def test_keyed_fold_matches_sequential(spark):
 
     got = {r.k: r.acc for r in keyed_fold(df, ["k"], ["seq"], ["x", "c"], init, step, combine,
                                           rows_per_group=9).collect()}
-    whole = {r.k: r.acc for r in keyed_fold(df, ["k"], ["seq"], ["x", "c"], init, step).collect()}
+    whole = {r.k: r.acc for r in keyed_fold(df, ["k"], ["seq"], ["x", "c"], init, step,
+                                            whole_keys=True).collect()}
     want = {}
     for seq, k, x, t, c in sorted(rows):
         n, s, _ = want.get(k, (0, 0.0, None))
