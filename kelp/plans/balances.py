@@ -28,6 +28,7 @@ from kelp.functions.transactions import (
 from kelp.operators import (
     Running,
     bucket_width,
+    distinct_estimate,
     fail_on_rejects,
     keep_where,
     keyed_fold,
@@ -293,8 +294,6 @@ def key_payload_mismatch(log: DataFrame, fallback_time: Column | None = None) ->
 def approx_distinct_accounts(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct accounts with an accepted transaction per UTC day of
     the record time."""
-    from kelp.operators import distinct_estimate
-
     tx = accepted(log, F.lit(None).cast("timestamp"), extra=("log_ts",)).select(
         utc_day(F.col("log_ts")).alias("day"), "name"
     )
