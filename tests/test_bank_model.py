@@ -165,3 +165,84 @@ def test_daily_closing_balances(case):
         last[(name, day_of[seq])] = (name, day_of[seq], c, b, t)
     got = [tuple(r) for r in balances.daily_closing_balances(log, fb()).collect()]
     _assert_rows(got, list(last.values()))
+
+
+def _round2(x):
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    # Decimal(float) is the exact binary value, so ties are decided on it
+    return float(Decimal(x).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN))
+
+
+def _instant_text(t):
+    ms = t.microsecond // 1000
+    return f"{t:%Y-%m-%dT%H:%M:%S}" + (f".{ms:03d}" if ms else "") + "Z"
+
+
+def test_export_documents_exact(case):
+    import json
+
+    log, records = case
+    got = {r.seq: r.value for r in balances.export_transactions(log, fb()).collect()}
+    for r, d in records:
+        if d[0] != "accepted":
+            continue
+        name, amount, t, ok, text = d[1], d[2], d[3], d[4], d[5]
+        shown = _instant_text(t) if ok else text
+        want = ('{"name":' + json.dumps(name, ensure_ascii=False) + ',"amount":'
+                + double_text_py(_round2(amount)) + ',"time":' + json.dumps(shown, ensure_ascii=False) + "}")
+        assert got[r["seq"]] == want
+
+
+def test_round_amounts_model(case):
+    log, records = case
+    got = {r.seq: (r.amount, r.rounded) for r in balances.round_amounts(log, fb()).collect()}
+    want = {r["seq"]: (d[2], _round2(d[2])) for r, d in records if d[0] == "accepted"}
+    assert got.keys() == want.keys()
+    for seq, (a, b) in want.items():
+        assert str(got[seq][0]) == str(a) and str(got[seq][1]) == str(b)
+
+
+def test_normalize_times_model(case):
+    import json
+
+    log, records = case
+    got = {r.seq: (r.time_text, r.time_ok, r.instant, r.printed)
+           for r in balances.normalize_times(log).collect()}
+    want = {}
+    for r, _d in records:
+        try:
+            obj = json.loads(r["value"]) if r["value"] is not None else None
+        except ValueError:
+            continue
+        if isinstance(obj, dict) and isinstance(obj.get("time"), str):
+            inst = model.parse_instant(obj["time"])
+            want[r["seq"]] = (obj["time"], inst is not None, inst,
+                              _instant_text(inst) if inst else None)
+    assert got == want
+
+
+def test_activity_as_of_and_top(case):
+    log, records = case
+    acc = [(r, d) for r, d in records if d[0] == "accepted"]
+    days = {}
+    for r, d in acc:
+        if not d[4]:
+            continue
+        day = max(d[3], model.EPOCH).date()
+        n, pos, neg, net = days.get((d[1], day), (0, 0.0, 0.0, 0.0))
+        a = d[2]
+        days[(d[1], day)] = (n + 1, pos + (a if a > 0 else 0.0), neg + (a if a < 0 else 0.0), net + a)
+    _assert_rows([tuple(x) for x in balances.account_activity_by_day(log, fb()).collect()],
+                 [(k[0], k[1], *v) for k, v in days.items()])
+    seqs = sorted(r["seq"] for r, _ in records)
+    cut = seqs[len(seqs) // 3]
+    _, state = model.running([(r, d) for r, d in records if r["seq"] <= cut])
+    _assert_rows([tuple(x) for x in balances.balances_as_of(log, cut, fb()).collect()],
+                 [(n, c, b, t) for n, (c, b, t) in state.items()])
+    _, state = model.running(records)
+    ranked = sorted(state.items(), key=lambda kv: (-kv[1][0], kv[0]))[:20]
+    want = [(i + 1, n, c, b) for i, (n, (c, b, _t)) in enumerate(ranked)]
+    got = [tuple(x) for x in balances.top_accounts_by_activity(log, 20, fb()).collect()]
+    assert [g[:3] for g in sorted(got)] == [w[:3] for w in want]
+    assert all(abs(g[3] - w[3]) <= 1e-6 for g, w in zip(sorted(got), want))
