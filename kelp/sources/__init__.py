@@ -12,8 +12,10 @@ from kelp.sources.logs import (
 )
 from kelp.sources.sinks import (
     BatchLogSink,
+    compact_batch_log,
     keyed_record,
     read_batch_log,
+    read_latest,
     write_log_segments,
 )
 
@@ -21,11 +23,13 @@ __all__ = [
     "LOG_COLUMNS",
     "LOG_SCHEMA",
     "BatchLogSink",
+    "compact_batch_log",
     "from_kafka_records",
     "kafka_read_options",
     "kafka_write_options",
     "keyed_record",
     "read_batch_log",
+    "read_latest",
     "read_log",
     "read_log_stream",
     "table_path",

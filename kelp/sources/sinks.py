@@ -144,3 +144,74 @@ def read_batch_log(spark: SparkSession, out_dir: str, schema: str | None = None)
         return spark.createDataFrame([], schema + ", batch BIGINT")
     df = reader.parquet(*[f"{out_dir}/batch={b}" for b in batches])
     return df.withColumn("batch", F.col("batch").cast("bigint"))
+
+
+_SNAPSHOTS = "_snapshots"
+
+
+def _snapshot_markers(spark: SparkSession, out_dir: str) -> dict[int, str]:
+    """Completed snapshots: last batch id included -> snapshot folder name."""
+    fs, root = _hadoop_fs(spark, f"{out_dir}/{_SNAPSHOTS}/_done")
+    if not fs.exists(root):
+        return {}
+    found = {}
+    for st in fs.listStatus(root):
+        upto, _, folder = st.getPath().getName().partition("~")
+        if upto.isdigit() and folder:
+            found[int(upto)] = folder
+    return found
+
+
+def read_latest(spark: SparkSession, out_dir: str, schema: str, keys: list[str],
+                order: list[str]) -> DataFrame:
+    """Latest row per key of a :class:`BatchLogSink` folder.
+
+    Reads the newest compacted snapshot (see :func:`compact_batch_log`) and
+    only the batches committed after it, so the cost follows the number of
+    keys and recent updates rather than the whole history. ``order`` ranks a
+    key's rows (``batch`` is available; later batches win)."""
+    out_dir = out_dir.rstrip("/")
+    snaps = _snapshot_markers(spark, out_dir)
+    upto = max(snaps) if snaps else -1
+    later = [b for b in _committed_batches(spark, out_dir) if b > upto]
+    cols = [c.strip().split(" ")[0] for c in schema.split(",")] + ["batch"]
+    parts = []
+    if snaps:
+        parts.append(spark.read.schema(schema + ", batch BIGINT").parquet(
+            f"{out_dir}/{_SNAPSHOTS}/{snaps[upto]}"))
+    if later:
+        parts.append(spark.read.schema(schema).option("basePath", out_dir)
+                     .parquet(*[f"{out_dir}/batch={b}" for b in later])
+                     .withColumn("batch", F.col("batch").cast("bigint")))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    values = [c for c in cols if c not in keys]
+    latest = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.struct(*order)).alias("_last"))
+    return latest.select(*keys, *[F.col("_last")[c].alias(c) for c in values if c != "batch"])
+
+
+def compact_batch_log(spark: SparkSession, out_dir: str, schema: str, keys: list[str],
+                      order: list[str]) -> int | None:
+    """Fold the committed batches of a :class:`BatchLogSink` folder into a
+    snapshot of the latest row per key; later reads start from it. Returns
+    the last batch id included (None when nothing is committed). Safe to run
+    while the stream runs: only committed batches are folded in, and a
+    snapshot becomes visible once its marker is written."""
+    import uuid
+
+    out_dir = out_dir.rstrip("/")
+    batches = _committed_batches(spark, out_dir)
+    if not batches:
+        return None
+    upto = batches[-1]
+    if upto in _snapshot_markers(spark, out_dir):
+        return upto
+    latest = read_latest(spark, out_dir, schema, keys, order).withColumn(
+        "batch", F.lit(upto).cast("bigint"))
+    folder = f"upto={upto}-{uuid.uuid4().hex}"
+    latest.write.parquet(f"{out_dir}/{_SNAPSHOTS}/{folder}")
+    fs, marker = _hadoop_fs(spark, f"{out_dir}/{_SNAPSHOTS}/_done/{upto}~{folder}")
+    fs.create(marker, False).close()
+    return upto

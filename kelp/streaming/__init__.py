@@ -1,6 +1,10 @@
 """Streaming forms of the jobs: stateful, restartable, exactly-once output."""
 
 from kelp.streaming.jobs import (
+    compact_balances,
+    compact_color_counts,
+    compact_latest_values,
+    compact_word_counts,
     read_color_counts,
     read_current_balances,
     read_latest_values,
@@ -21,6 +25,10 @@ from kelp.streaming.jobs import (
 )
 
 __all__ = [
+    "compact_balances",
+    "compact_color_counts",
+    "compact_latest_values",
+    "compact_word_counts",
     "read_color_counts",
     "read_current_balances",
     "read_latest_values",

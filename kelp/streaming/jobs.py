@@ -22,6 +22,7 @@ from kelp.functions import instant_text, tokens
 from kelp.operators import keep_where
 from kelp.plans import balances, votes
 from kelp.sources import BatchLogSink, read_batch_log, read_log_stream
+from kelp.sources.sinks import compact_batch_log, read_latest
 from kelp.streaming import state as st
 
 
@@ -85,10 +86,19 @@ def read_word_count_changelog(spark: SparkSession, out_dir: str) -> DataFrame:
         "batch", "word", "count")
 
 
+_WORD_COUNTS = ("word STRING, count BIGINT", ["word"], ["batch"])
+
+
 def read_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current counts table: latest published count per word."""
-    return read_word_count_changelog(spark, out_dir).groupBy("word").agg(
-        F.max_by("count", "batch").alias("count"))
+    schema, keys, order = _WORD_COUNTS
+    return read_latest(spark, f"{out_dir}/counts", schema, keys, order).select("word", "count")
+
+
+def compact_word_counts(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold the published count updates into a snapshot (see
+    :func:`kelp.sources.sinks.compact_batch_log`)."""
+    return compact_batch_log(spark, f"{out_dir}/counts", *_WORD_COUNTS)
 
 
 # --------------------------------------------------------------------- votes
@@ -145,10 +155,19 @@ def start_favorite_color_counts(spark: SparkSession, log_dir: str, out_dir: str,
     ]
 
 
+_COLOR_COUNTS = ("color STRING, count BIGINT", ["color"], ["batch"])
+
+
 def read_color_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current counts table: latest published count per color."""
-    log = read_batch_log(spark, f"{out_dir}/counts", "color STRING, count BIGINT")
-    return log.groupBy("color").agg(F.max_by("count", "batch").cast("bigint").alias("count"))
+    schema, keys, order = _COLOR_COUNTS
+    latest = read_latest(spark, f"{out_dir}/counts", schema, keys, order)
+    return latest.select("color", F.col("count").cast("bigint").alias("count"))
+
+
+def compact_color_counts(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold the published color count updates into a snapshot."""
+    return compact_batch_log(spark, f"{out_dir}/counts", *_COLOR_COUNTS)
 
 
 # ------------------------------------------------------------------- upserts
@@ -175,14 +194,22 @@ def start_latest_values(spark: SparkSession, log_dir: str, out_dir: str, checkpo
     return [_start(changes, "latest_values", BatchLogSink(f"{out_dir}/changes"), checkpoint_dir)]
 
 
+_LATEST_VALUES = ("key STRING, val STRING, seq BIGINT", ["key"], ["seq"])
+
+
 def read_latest_values(spark: SparkSession, out_dir: str) -> DataFrame:
     """``user``, ``color``, ``seq`` of every key with a current value."""
-    log = read_batch_log(spark, f"{out_dir}/changes", "key STRING, val STRING, seq BIGINT")
-    latest = log.groupBy("key").agg(F.max("seq").alias("seq"), F.max_by("val", "seq").alias("val"))
+    schema, keys, order = _LATEST_VALUES
+    latest = read_latest(spark, f"{out_dir}/changes", schema, keys, order)
     return latest.where(F.col("val").isNotNull()).select(
         F.col("key").alias("user"), F.col("val").alias("color"), "seq")
 
 
+def compact_latest_values(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold the published changes into a snapshot (deletes kept as nulls)."""
+    return compact_batch_log(spark, f"{out_dir}/changes", *_LATEST_VALUES)
+
+
 # -------------------------------------------------------------- transactions
 
 def _decoded_stream(spark, log_dir, files_per_batch):
@@ -225,12 +252,19 @@ def read_running_balances(spark: SparkSession, out_dir: str) -> DataFrame:
                       F.timestamp_micros("time_us").alias("time"))
 
 
+_BALANCES = (st.BALANCE_UPDATES.replace("long", "BIGINT"), ["name"], ["seq"])
+
+
 def read_current_balances(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current-state table readable by name: each account's latest update."""
-    updates = read_running_balances(spark, out_dir)
-    return updates.groupBy("name").agg(
-        F.max_by(F.struct("count", "balance", "time"), "seq").alias("s")
-    ).select("name", "s.count", "s.balance", "s.time")
+    schema, keys, order = _BALANCES
+    latest = read_latest(spark, f"{out_dir}/updates", schema, keys, order)
+    return latest.select("name", "count", "balance", F.timestamp_micros("time_us").alias("time"))
+
+
+def compact_balances(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold the published balance updates into a snapshot per account."""
+    return compact_batch_log(spark, f"{out_dir}/updates", *_BALANCES)
 
 
 def start_decoded_transactions(spark: SparkSession, log_dir: str, out_dir: str,

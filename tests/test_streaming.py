@@ -128,3 +128,29 @@ def test_stream_decode_and_export(spark, scratch_dir):
     out = _run_in_parts(spark, log, os.path.join(scratch_dir, "e"), s.start_export_transactions)
     records = read_batch_log(spark, f"{out}/records").select("seq", "key", "value")
     assert_same_rows(records.collect(), balances.export_transactions(log).collect())
+
+
+def test_compacted_state_tables(spark, scratch_dir):
+    log = make_log(spark, TX + TX[:3], copies={2})
+    log_dir, out_dir, cp = _dirs(scratch_dir)
+    write_log_segments(log.where("seq <= 4"), log_dir, 2)
+    s.run_to_end(s.start_running_balances(spark, log_dir, out_dir, cp))
+    assert s.compact_balances(spark, out_dir) is not None
+    write_log_segments(log.where("seq > 4"), log_dir, 2)
+    s.run_to_end(s.start_running_balances(spark, log_dir, out_dir, cp))
+    assert_same_rows(s.read_current_balances(spark, out_dir).collect(),
+                     balances.account_balances(log).collect())
+    upto = s.compact_balances(spark, out_dir)
+    assert s.compact_balances(spark, out_dir) == upto
+    assert_same_rows(s.read_current_balances(spark, out_dir).collect(),
+                     balances.account_balances(log).collect())
+
+    votes_log = make_log(spark, VOTES, copies={2})
+    vdirs = _dirs(os.path.join(scratch_dir, "v"))
+    write_log_segments(votes_log.where("seq <= 6"), vdirs[0], 2)
+    s.run_to_end(s.start_favorite_color_counts(spark, *vdirs))
+    s.compact_color_counts(spark, vdirs[1])
+    write_log_segments(votes_log.where("seq > 6"), vdirs[0], 2)
+    s.run_to_end(s.start_favorite_color_counts(spark, *vdirs))
+    assert_same_rows(s.read_color_counts(spark, vdirs[1]).collect(),
+                     votes.favorite_color_counts(votes_log).collect())
