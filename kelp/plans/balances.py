@@ -310,13 +310,23 @@ def repeated_payloads(log: DataFrame, fallback_time: Column | None = None) -> Da
     """Records whose exact payload text appeared under a smaller ``seq``:
     ``seq``, ``first_seq``, ``accepted``.
 
-    The first ``seq`` per payload is a hash aggregate; joining it back is a
-    shuffle join on the payload text, where adaptive execution splits a
-    payload that repeats very often."""
+    Payload text is bulky and rarely repeats, so repeats are first found on a
+    96-bit fingerprint (two independent hashes) over narrow rows; only the
+    records whose fingerprint occurs under more than one ``seq`` carry their
+    text on, and the text itself decides equality among them. Adaptive
+    execution splits a payload that repeats very often."""
     d = decode(log, fallback_time).withColumn("accepted", F.col("status") == ACCEPTED)
-    records = keep_where(d, F.col("value").isNotNull(), ["seq", "value", "accepted"]).distinct()
-    first = records.groupBy("value").agg(F.min("seq").alias("first_seq"))
-    return records.join(first, "value").where(F.col("seq") > F.col("first_seq")).select(
+    records = keep_where(d, F.col("value").isNotNull(), ["seq", "value", "accepted"]).withColumns(
+        {"_h1": F.xxhash64("value"), "_h2": F.hash("value")})
+    fingerprints = (
+        records.select("seq", "_h1", "_h2").distinct()
+        .groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1).select("_h1", "_h2")
+    )
+    candidates = records.join(fingerprints, ["_h1", "_h2"], "left_semi").select(
+        "seq", "value", "accepted").distinct()
+    first = candidates.groupBy("value").agg(F.min("seq").alias("first_seq"))
+    return candidates.join(first, "value").where(F.col("seq") > F.col("first_seq")).select(
         "seq", "first_seq", "accepted"
     )
 
