@@ -1,6 +1,6 @@
 """Command line: run one job and write its result.
 
-    spark-submit --py-files kelp.zip -m kelp run running_balances /data/logs /data/out/running
+    spark-submit --py-files kelp.zip kelp/__main__.py run running_balances /data/logs /data/out/running
     python -m kelp list
     python -m kelp stream running_balances /data/log_dir /data/out/stream /shared/checkpoints
 
