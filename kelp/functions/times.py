@@ -38,14 +38,13 @@ def millis_instant(text: Column) -> Column:
 
 
 def _floor_div(x: Column, d: int) -> Column:
-    return (x - F.pmod(x, F.lit(d))) / F.lit(d)
+    """Integer floor of ``x / d`` (exact for any 64-bit ``x``)."""
+    return F.call_function("div", x - F.pmod(x, F.lit(d)), F.lit(d))
 
 
 def utc_day(ts: Column) -> Column:
     """The UTC calendar date of a timestamp."""
-    micros = F.unix_micros(ts)
-    days = ((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(days)
+    return F.date_from_unix_date(_floor_div(F.unix_micros(ts), MICROS_PER_DAY).cast("int"))
 
 
 def instant_text(ts: Column) -> Column:
