@@ -215,3 +215,25 @@ def compact_batch_log(spark: SparkSession, out_dir: str, schema: str, keys: list
     fs, marker = _hadoop_fs(spark, f"{out_dir}/{_SNAPSHOTS}/_done/{upto}~{folder}")
     fs.create(marker, False).close()
     return upto
+
+
+class SplitSink:
+    """``foreachBatch`` sink that writes one micro-batch to several
+    :class:`BatchLogSink` folders, by a discriminating column.
+
+    The micro-batch is persisted once (its size is bounded by the trigger),
+    so a stream that yields both results and rejects reads and decodes its
+    source once and updates any state once per batch.
+    """
+
+    def __init__(self, kind_col: str, outputs: dict[str, tuple[list[str], BatchLogSink]]):
+        self.kind_col = kind_col
+        self.outputs = outputs
+
+    def __call__(self, df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        try:
+            for kind, (columns, sink) in self.outputs.items():
+                sink.write(df.where(F.col(self.kind_col) == kind).select(*columns), batch_id)
+        finally:
+            df.unpersist()

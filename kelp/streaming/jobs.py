@@ -22,7 +22,7 @@ from kelp.functions import instant_text, tokens
 from kelp.operators import keep_where
 from kelp.plans import balances, votes
 from kelp.sources import BatchLogSink, read_batch_log, read_log_stream
-from kelp.sources.sinks import compact_batch_log, read_latest
+from kelp.sources.sinks import SplitSink, compact_batch_log, read_latest
 from kelp.streaming import state as st
 
 
@@ -37,6 +37,21 @@ def _start(df: DataFrame, name: str, sink, checkpoint_dir: str, mode: str = "app
     return writer.start()
 
 
+def _with_rejects(results: DataFrame, rejects: DataFrame, name: str, out_dir: str,
+                  checkpoint_dir: str, results_folder: str, results_dedupe: bool = False,
+                  sink_wrapper=None) -> StreamingQuery:
+    """One append-mode query writing ``results`` and ``rejects`` (derived from
+    the same source) to two folders of ``out_dir``."""
+    combined = results.withColumn("_kind", F.lit("result")).unionByName(
+        rejects.withColumn("_kind", F.lit("reject")), allowMissingColumns=True)
+    sink = SplitSink("_kind", {
+        "result": (results.columns,
+                   BatchLogSink(f"{out_dir}/{results_folder}", seq_high_water=results_dedupe)),
+        "reject": (rejects.columns, BatchLogSink(f"{out_dir}/rejects", seq_high_water=True)),
+    })
+    return _start(combined, name, sink_wrapper(sink) if sink_wrapper else sink, checkpoint_dir)
+
+
 def read_state(spark: SparkSession, checkpoint_dir: str, query: str) -> DataFrame:
     """Inspect a streaming query's state (keys and values per state-store
     partition) from its checkpoint, read as a batch table."""
@@ -118,12 +133,8 @@ def start_vote_log(spark: SparkSession, log_dir: str, out_dir: str, checkpoint_d
     intermediate log; rejects to a rejects log. Copies add nothing."""
     accepted, rejected = _accepted_vote_stream(spark, log_dir, files_per_batch)
     keyed = accepted.select("seq", F.col("user").alias("key"), "user", "color")
-    return [
-        _start(keyed, "vote_log", BatchLogSink(f"{out_dir}/vote_log", seq_high_water=True),
-               checkpoint_dir),
-        _start(rejected, "vote_rejects", BatchLogSink(f"{out_dir}/rejects", seq_high_water=True),
-               checkpoint_dir),
-    ]
+    return [_with_rejects(keyed, rejected, "vote_log", out_dir, checkpoint_dir, "vote_log",
+                          results_dedupe=True)]
 
 
 def read_vote_log(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -236,13 +247,8 @@ def start_running_balances(spark: SparkSession, log_dir: str, out_dir: str, chec
     updates = tx.groupBy("name").applyInPandasWithState(
         st.balance_updates, st.BALANCE_UPDATES, st.BALANCE_STATE, "append",
         GroupStateTimeout.NoTimeout)
-    sink = BatchLogSink(f"{out_dir}/updates")
-    return [
-        _start(updates, "running_balances", sink_wrapper(sink) if sink_wrapper else sink,
-               checkpoint_dir),
-        _start(rejected, "balance_rejects", BatchLogSink(f"{out_dir}/rejects", seq_high_water=True),
-               checkpoint_dir),
-    ]
+    return [_with_rejects(updates, rejected, "running_balances", out_dir, checkpoint_dir,
+                          "updates", sink_wrapper=sink_wrapper)]
 
 
 def read_running_balances(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -270,7 +276,7 @@ def compact_balances(spark: SparkSession, out_dir: str) -> int | None:
 def start_decoded_transactions(spark: SparkSession, log_dir: str, out_dir: str,
                                checkpoint_dir: str, files_per_batch: int | None = 1,
                                fallback_time=None) -> list[StreamingQuery]:
-    """Typed transactions and a quarantine of rejected records, each written
+    """Typed transactions and a quarantine of rejected records (``rejects``), each written
     once per ``seq``."""
     raw = read_log_stream(spark, log_dir, files_per_batch)
     decoded = balances.decode(raw, fallback_time)
@@ -278,12 +284,8 @@ def start_decoded_transactions(spark: SparkSession, log_dir: str, out_dir: str,
     typed = keep_where(decoded, F.col("status") == "accepted", balances.TX_COLUMNS)
     rejected = keep_where(decoded.withColumnRenamed("status", "reason"),
                           F.col("reason").isin(*balances.REJECT_REASONS), ["seq", "value", "reason"])
-    return [
-        _start(typed, "decoded_transactions",
-               BatchLogSink(f"{out_dir}/transactions", seq_high_water=True), checkpoint_dir),
-        _start(rejected, "transaction_quarantine",
-               BatchLogSink(f"{out_dir}/quarantine", seq_high_water=True), checkpoint_dir),
-    ]
+    return [_with_rejects(typed, rejected, "decoded_transactions", out_dir, checkpoint_dir,
+                          "transactions", results_dedupe=True)]
 
 
 def start_export_transactions(spark: SparkSession, log_dir: str, out_dir: str,
@@ -297,9 +299,5 @@ def start_export_transactions(spark: SparkSession, log_dir: str, out_dir: str,
     records = accepted.select(
         "seq", F.col("name").alias("key"),
         balances.transaction_document(F.col("name"), F.col("amount"), shown_time).alias("value"))
-    return [
-        _start(records, "export_transactions",
-               BatchLogSink(f"{out_dir}/records", seq_high_water=True), checkpoint_dir),
-        _start(rejected, "export_quarantine",
-               BatchLogSink(f"{out_dir}/quarantine", seq_high_water=True), checkpoint_dir),
-    ]
+    return [_with_rejects(records, rejected, "export_transactions", out_dir, checkpoint_dir,
+                          "records", results_dedupe=True)]
