@@ -25,14 +25,21 @@ def rejected_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def account_balances(spark: SparkSession, tables_dir: str,
                      out_dir: str | None = None) -> DataFrame:
-    """Balances per account. When a folder is available, the rejects and the
-    balances table (keyed by name) are written there and read back."""
+    """Balances per account. When a folder is available, the log is decoded
+    once into a typed table partitioned by outcome; the rejects table and the
+    balances table (keyed by name) are written from it, and the balances are
+    read back."""
     raw = _tx(spark, tables_dir)
-    result = balances.account_balances(raw)
     target = output_dir(spark, "account_balances", out_dir)
     if target is None:
-        return result
-    balances.rejected_transactions(raw).write.parquet(f"{target}/rejects")
+        return balances.account_balances(raw)
+    balances.typed_records(raw).write.partitionBy("status").parquet(f"{target}/decoded")
+    decoded = spark.read.parquet(f"{target}/decoded")
+    rejects = decoded.where(F.col("status").isin(*balances.REJECT_REASONS)).select(
+        "seq", "value", F.col("status").alias("reason")).distinct()
+    rejects.write.parquet(f"{target}/rejects")
+    accepted = decoded.where(F.col("status") == "accepted").select(*balances.TX_COLUMNS)
+    result = balances.aggregate_balances(balances.one_per_seq(accepted))
     result.repartition("name").write.parquet(f"{target}/balances")
     return spark.read.parquet(f"{target}/balances")
 

@@ -103,7 +103,12 @@ def account_balances(log: DataFrame, fallback_time: Column | None = None) -> Dat
     Copies are dropped on the narrow decoded rows, then a hash aggregate by
     name combines map-side. Balances are sums in parallel, equal to the
     sequential sum up to the last bits."""
-    tx = decode_transactions(log, fallback_time)
+    return aggregate_balances(decode_transactions(log, fallback_time))
+
+
+def aggregate_balances(tx: DataFrame) -> DataFrame:
+    """Balances from typed transactions, one row per ``seq`` (``name``,
+    ``amount``, ``time``): a hash aggregate by name that combines map-side."""
     return tx.groupBy("name").agg(
         F.count(F.lit(1)).alias("count"),
         F.sum("amount").alias("balance"),
@@ -111,6 +116,18 @@ def account_balances(log: DataFrame, fallback_time: Column | None = None) -> Dat
     )
 
 
+def typed_records(log: DataFrame, fallback_time: Column | None = None) -> DataFrame:
+    """Every record decoded once into narrow typed columns with its
+    ``status``; the raw payload is kept only for rejected records. Written
+    partitioned by ``status``, it serves the rejects table and every balance
+    job without parsing the payloads again."""
+    d = decode(log, fallback_time)
+    return d.select(
+        "seq", "key", "log_ts", "status", "name", "amount", "time", "time_ok",
+        F.when(F.col("status").isin(*REJECT_REASONS), F.col("value")).alias("value"),
+    )
+
+
 def balances_as_of(log: DataFrame, cut: int, fallback_time: Column | None = None) -> DataFrame:
     """Balances over the records with ``seq <= cut``."""
     return account_balances(log.where(F.col("seq") <= F.lit(cut)), fallback_time)
