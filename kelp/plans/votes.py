@@ -21,6 +21,7 @@ from kelp.operators import (
     bucket_width,
     count_current,
     distinct_estimate,
+    fail_on_rejects,
     keyed_running,
     signed_moves,
 )
@@ -54,8 +55,15 @@ def accepted_votes(log: DataFrame, allowed: tuple[str, ...] = ALLOWED_COLORS) ->
     ).select("seq", "log_ts", "user", "color")
 
 
-def parse_votes(log: DataFrame, allowed: tuple[str, ...] = ALLOWED_COLORS) -> DataFrame:
-    """One row per accepted record: ``seq``, ``user``, ``color``."""
+def parse_votes(log: DataFrame, allowed: tuple[str, ...] = ALLOWED_COLORS,
+                on_error: str = "reject") -> DataFrame:
+    """One row per accepted record: ``seq``, ``user``, ``color``. With
+    ``on_error="fail"`` a null or missing-field vote raises instead of going
+    to the rejects table."""
+    if on_error == "fail":
+        fail_on_rejects(rejected_votes(log)).collect()
+    elif on_error != "reject":
+        raise ValueError(f"on_error must be 'reject' or 'fail', not {on_error!r}")
     return accepted_votes(log, allowed).select("seq", "user", "color").distinct()
 
 

@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kelp.functions import fold_case, long_to_bytes, tokens, utc_day
-from kelp.operators import Running, bucket_width, distinct_estimate, frequent_items, keyed_running
+from kelp.operators import (
+    Running,
+    bucket_width,
+    distinct_estimate,
+    fail_on_rejects,
+    frequent_items,
+    keyed_running,
+)
 from kelp.plans.sql_text import fold_sql, utc_day_sql
 
 
@@ -40,8 +47,13 @@ def rejected_lines(log: DataFrame) -> DataFrame:
     )
 
 
-def word_count(log: DataFrame) -> DataFrame:
-    """``word``, ``count``: occurrences of every token over the whole log."""
+def word_count(log: DataFrame, on_error: str = "reject") -> DataFrame:
+    """``word``, ``count``: occurrences of every token over the whole log.
+    With ``on_error="fail"`` a null value raises instead of being set aside."""
+    if on_error == "fail":
+        fail_on_rejects(rejected_lines(log)).collect()
+    elif on_error != "reject":
+        raise ValueError(f"on_error must be 'reject' or 'fail', not {on_error!r}")
     return token_rows(log).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 

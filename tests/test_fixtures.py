@@ -245,3 +245,13 @@ def test_fail_on_error(spark):
         balances.decode_transactions(log, fixed_time(), on_error="fail")
     ok = make_log(spark, ['{"name":"a","amount":1,"time":"2020-01-01T00:00:00Z"}'])
     assert balances.decode_transactions(ok, fixed_time(), on_error="fail").count() == 1
+
+
+def test_fail_on_error_votes_and_lines(spark):
+    import pytest
+
+    with pytest.raises(Exception, match="rejected record seq=1"):
+        votes.parse_votes(make_log(spark, ["a,red", "a,"]), on_error="fail")
+    with pytest.raises(Exception, match="rejected record seq=0"):
+        words.word_count(make_log(spark, [None, "x"]), on_error="fail")
+    assert words.word_count(make_log(spark, ["x y"]), on_error="fail").count() == 2
