@@ -3,9 +3,11 @@
 Every job reads a log folder as a stream (oldest segment first), keeps its
 state in the checkpoint folder it is given, and writes through
 :class:`kelp.sources.BatchLogSink`, so a batch that is run again after a
-failure replaces its earlier write. Tables are read back with the
-``read_*`` functions: the current state per key is the latest row per key
-across the written batches.
+failure replaces its earlier write. Append-mode jobs write their results and
+their rejects from one query (the source is read and decoded once per
+micro-batch). Tables are read back with the ``read_*`` functions: the
+current state per key is the latest row per key across the written batches,
+starting from the newest snapshot made by the ``compact_*`` functions.
 
 Each ``start_*`` function returns the started queries; call
 :func:`run_to_end` to process everything available and stop.
@@ -276,8 +278,8 @@ def compact_balances(spark: SparkSession, out_dir: str) -> int | None:
 def start_decoded_transactions(spark: SparkSession, log_dir: str, out_dir: str,
                                checkpoint_dir: str, files_per_batch: int | None = 1,
                                fallback_time=None) -> list[StreamingQuery]:
-    """Typed transactions and a quarantine of rejected records (``rejects``), each written
-    once per ``seq``."""
+    """Typed transactions (``transactions``) and a quarantine of rejected
+    records with their reason (``rejects``), each record written once."""
     raw = read_log_stream(spark, log_dir, files_per_batch)
     decoded = balances.decode(raw, fallback_time)
 
