@@ -36,7 +36,7 @@ def write_log_segments(
     them in log order. Returns the upper bounds used.
     """
     probs = [i / segments for i in range(1, segments)]
-    bounds = sorted(set(int(b) for b in df.approxQuantile(seq_col, probs, 0.0001)))
+    bounds = sorted(set(int(b) for b in df.approxQuantile(seq_col, probs, 0.0001))) if probs else []
     lows: list[int | None] = [None, *bounds]
     highs: list[int | None] = [*bounds, None]
     seq = F.col(seq_col)

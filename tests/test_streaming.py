@@ -154,3 +154,25 @@ def test_compacted_state_tables(spark, scratch_dir):
     s.run_to_end(s.start_favorite_color_counts(spark, *vdirs))
     assert_same_rows(s.read_color_counts(spark, vdirs[1]).collect(),
                      votes.favorite_color_counts(votes_log).collect())
+
+
+def test_replayed_segment_changes_nothing(spark, scratch_dir):
+    """A later segment that delivers earlier records again (copies of seqs
+    already applied) adds no votes and moves no balance."""
+    vlog = make_log(spark, VOTES)
+    vdirs = _dirs(os.path.join(scratch_dir, "v"))
+    write_log_segments(vlog, vdirs[0], 2)
+    s.run_to_end(s.start_vote_log(spark, *vdirs))
+    write_log_segments(vlog.where("seq <= 8"), vdirs[0], 1)  # made-up replay of earlier records
+    s.run_to_end(s.start_vote_log(spark, *vdirs))
+    assert_same_rows(s.read_vote_log(spark, vdirs[1]).select("seq", "user", "color").collect(),
+                     votes.parse_votes(vlog).collect())
+
+    tlog = make_log(spark, TX)
+    tdirs = _dirs(os.path.join(scratch_dir, "t"))
+    write_log_segments(tlog, tdirs[0], 2)
+    s.run_to_end(s.start_running_balances(spark, *tdirs))
+    write_log_segments(tlog.where("seq >= 6"), tdirs[0], 1)  # made-up replay of earlier records
+    s.run_to_end(s.start_running_balances(spark, *tdirs))
+    assert_same_rows(s.read_running_balances(spark, tdirs[1]).collect(),
+                     balances.running_balances(tlog).collect())
