@@ -48,7 +48,7 @@ def keyed_fold(
             F.aggregate(F.array_sort(F.collect_list(record)), init, step).alias("acc")
         )
     if width is None:
-        width = bucket_width(df, order[0], rows_per_group)
+        width = bucket_width(df, order[0], rows_per_group).width
     grouped = (
         df.withColumn("_range", _bucket_of(F.col(order[0]), width))
         .groupBy(*keys, "_range")

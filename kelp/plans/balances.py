@@ -27,6 +27,7 @@ from kelp.functions.transactions import (
 )
 from kelp.operators import (
     Running,
+    SeqRanges,
     bucket_width,
     distinct_estimate,
     fail_on_rejects,
@@ -87,7 +88,7 @@ def rejected_transactions(log: DataFrame) -> DataFrame:
     return keep_where(d, F.col("reason").isin(*REJECT_REASONS), ["seq", "value", "reason"]).distinct()
 
 
-def _width(log: DataFrame, rows_per_bucket: int | None) -> int:
+def _width(log: DataFrame, rows_per_bucket: int | None) -> SeqRanges:
     """Seq-range width for running scans, sized on the raw log's ``seq``."""
     kw = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
     return bucket_width(log, "seq", **kw)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from kelp.functions import field, fold_case, long_to_bytes, only_empty_fields_after_first, utc_day
 from kelp.operators import (
     Running,
+    SeqRanges,
     bucket_width,
     count_current,
     distinct_estimate,
@@ -150,12 +151,12 @@ def color_share(log: DataFrame) -> DataFrame:
     return counts.select("color", "count", (F.col("count") / total).alias("share"))
 
 
-def _width(log: DataFrame, rows_per_bucket: int | None) -> int:
+def _width(log: DataFrame, rows_per_bucket: int | None) -> SeqRanges:
     kw = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
     return bucket_width(log, "seq", **kw)
 
 
-def _with_previous_color(votes: DataFrame, width: int) -> DataFrame:
+def _with_previous_color(votes: DataFrame, width: SeqRanges) -> DataFrame:
     return keyed_running(
         votes, ["user"], ["seq"], {"prev": Running("prev", "color")}, distinct_rows=True,
         width=width,
