@@ -11,7 +11,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kelp.llm import decontaminate, lines, minhash, packing, quality, records, toxicity, vectors
+from kelp.llm import (
+    decontaminate,
+    language_model,
+    lines,
+    minhash,
+    packing,
+    personal_data,
+    quality,
+    records,
+    toxicity,
+    vectors,
+)
 from kelp.session import work_dir
 from kelp.sources import table_path
 
@@ -62,3 +73,13 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the place and the similarity."""
     return decontaminate.benchmark_matches(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of each document under a language model of the corpus."""
+    return language_model.language_scores(table(spark, tables_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    return personal_data.personal_data(table(spark, tables_dir, "documents"))
