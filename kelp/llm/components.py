@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,14 @@ from kelp.session import work_dir
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back. Later steps then
-    start from files that outlive any executor."""
-    path = f"{work_dir(df.sparkSession, name)}/data"
+    start from files that outlive any executor. Spark deletes the shuffle files of
+    finished steps when the driver collects its garbage, so this asks it to."""
+    spark = df.sparkSession
+    path = f"{work_dir(spark, name)}/data"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
