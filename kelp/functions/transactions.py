@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from kelp.functions.times import is_strict_instant, millis_instant
 
-PAYLOAD_SCHEMA = "name VARIANT, amount STRING, time VARIANT, _corrupt_record STRING"
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
+PAYLOAD_SCHEMA = "array<struct<name: VARIANT, amount: STRING, time: VARIANT>>"
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 ACCEPTED = "accepted"
 DROPPED = "dropped"
@@ -33,8 +34,13 @@ REJECT_REASONS = ("malformed_json", "bad_name", "bad_amount", "missing_time")
 
 
 def parse_payload(value: Column) -> Column:
-    """The payload as a struct of raw fields (VARIANT name and time)."""
-    return F.from_json(value, PAYLOAD_SCHEMA, _JSON_OPTIONS)
+    """The payload as a struct of raw fields (VARIANT name and time); null unless
+    it is one JSON object and nothing else.
+
+    It is parsed as the element of an array, since the parser ignores what
+    follows a whole document."""
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), PAYLOAD_SCHEMA, _JSON_OPTIONS)
+    return F.when((F.size(parsed) == 1) & value.rlike(r"\}\s*$"), F.get(parsed, 0))
 
 
 def payload_columns(value: Column, parsed: Column, fallback_time: Column) -> dict[str, Column]:
@@ -44,14 +50,14 @@ def payload_columns(value: Column, parsed: Column, fallback_time: Column) -> dic
     ``time_ok`` and ``time`` (the instant cut to milliseconds, or
     ``fallback_time`` when the text is not a strict instant).
     """
-    is_object = parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    is_object = parsed.isNotNull()
     name_v = parsed["name"]
     name_type = F.schema_of_variant(name_v)
     name_text = F.variant_get(name_v, "$", "string")
     name_missing = name_v.isNull()
     name_is_null = F.is_variant_null(name_v)
     name_scalar = ~(name_type.startswith("OBJECT") | name_type.startswith("ARRAY"))
-    amount = parsed["amount"].try_cast("double")
+    amount = F.when(parsed["amount"].rlike(_NUMBER), parsed["amount"].try_cast("double"))
     time_v = parsed["time"]
     time_missing = time_v.isNull() | F.is_variant_null(time_v)
     time_text = F.variant_get(time_v, "$", "string")

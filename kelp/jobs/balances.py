@@ -31,8 +31,6 @@ def account_balances(spark: SparkSession, tables_dir: str,
     read back."""
     raw = _tx(spark, tables_dir)
     target = output_dir(spark, "account_balances", out_dir)
-    if target is None:
-        return balances.account_balances(raw)
     balances.typed_records(raw).write.partitionBy("status").parquet(f"{target}/decoded")
     decoded = spark.read.parquet(f"{target}/decoded")
     rejects = decoded.where(F.col("status").isin(*balances.REJECT_REASONS)).select(
@@ -55,8 +53,6 @@ def balance_changelog_json(spark: SparkSession, tables_dir: str,
     ``seq`` order) when a folder is available."""
     records = balances.balance_changelog_json(_tx(spark, tables_dir))
     target = output_dir(spark, "balance_changelog_json", out_dir)
-    if target is None:
-        return records
     records.repartitionByRange("seq").sortWithinPartitions("seq").write.parquet(f"{target}/accounts")
     return spark.read.parquet(f"{target}/accounts")
 
@@ -87,8 +83,6 @@ def export_transactions(spark: SparkSession, tables_dir: str,
     when a folder is available."""
     records = balances.export_transactions(_tx(spark, tables_dir))
     target = output_dir(spark, "export_transactions", out_dir)
-    if target is None:
-        return records
     records.repartitionByRange("seq").sortWithinPartitions("seq").write.parquet(f"{target}/transactions")
     return spark.read.parquet(f"{target}/transactions")
 

@@ -26,13 +26,7 @@ def middle_seq(df: DataFrame) -> int:
     return 0 if lo is None else (int(lo) + int(hi)) // 2
 
 
-def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str | None:
+def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
     """Where a job writes its tables: ``out_dir`` when given, else a fresh
-    folder under the shared checkpoint folder when the session names one,
-    else nowhere (the job only returns its result)."""
-    if out_dir:
-        return out_dir
-    try:
-        return work_dir(spark, job)
-    except RuntimeError:
-        return None
+    folder under the session's shared folder."""
+    return out_dir or work_dir(spark, job)

@@ -24,8 +24,6 @@ def compact_upsert_log(spark: SparkSession, tables_dir: str,
     is available and read back."""
     compacted = upserts.compact_upsert_log(log(spark, tables_dir, COLOR_UPSERTS))
     target = output_dir(spark, "compact_upsert_log", out_dir)
-    if target is None:
-        return compacted
     compacted.repartition("key").write.parquet(f"{target}/compacted")
     return spark.read.parquet(f"{target}/compacted")
 

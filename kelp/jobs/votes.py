@@ -15,11 +15,9 @@ def _vote_log(spark: SparkSession, tables_dir: str, job: str, out_dir: str | Non
     raw = log(spark, tables_dir, COLOR_VOTES)
     accepted = votes.accepted_votes(raw)
     target = output_dir(spark, job, out_dir)
-    if target is None:
-        return raw, accepted, None
     votes.rejected_votes(raw).write.parquet(f"{target}/rejects")
     (accepted.select("seq", F.col("user").alias("key"), "user", "color", "log_ts")
-     .distinct().repartition("key").write.parquet(f"{target}/vote_log"))
+     .distinct().hint("rebalance", F.col("key")).write.parquet(f"{target}/vote_log"))
     written = spark.read.parquet(f"{target}/vote_log").select("seq", "log_ts", "user", "color")
     return raw, written, target
 
@@ -47,8 +45,6 @@ def favorite_color_counts(spark: SparkSession, tables_dir: str,
     to the vote log when a folder is available."""
     raw, vote_log, target = _vote_log(spark, tables_dir, "favorite_color_counts", out_dir)
     counts = votes.favorite_color_counts(raw, votes=vote_log)
-    if target is None:
-        return counts
     counts.write.parquet(f"{target}/counts")
     return spark.read.parquet(f"{target}/counts")
 

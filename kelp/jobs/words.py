@@ -15,10 +15,8 @@ def word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     lines = log(spark, tables_dir, TEXT_LINES)
     counts = words.word_count(lines)
     target = output_dir(spark, "word_count", out_dir)
-    if target is None:
-        return counts
     words.rejected_lines(lines).write.parquet(f"{target}/rejects")
-    counts.repartition("word").write.parquet(f"{target}/counts")
+    counts.hint("rebalance").write.parquet(f"{target}/counts")
     return spark.read.parquet(f"{target}/counts")
 
 

@@ -4,14 +4,13 @@ from kelp.operators.counts import count_current, keyed_count, signed_moves
 from kelp.operators.dedupe import one_per_seq
 from kelp.operators.fold import keyed_fold
 from kelp.operators.latest import compact, current_table, last_non_null, latest_per_key
-from kelp.operators.scan import Running, SeqRanges, bucket_width, keyed_running
+from kelp.operators.scan import RANGE_WIDTH, Running, keyed_running
 from kelp.operators.select import fail_on_rejects, keep_where
 from kelp.operators.sketches import distinct_estimate, frequent_items, quantiles
 
 __all__ = [
+    "RANGE_WIDTH",
     "Running",
-    "SeqRanges",
-    "bucket_width",
     "compact",
     "count_current",
     "current_table",

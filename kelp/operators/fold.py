@@ -18,9 +18,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kelp.operators.scan import _bucket_of, bucket_width
+from kelp.operators.scan import _bucket_of
 
-DEFAULT_ROWS_PER_GROUP = 200_000
+RANGE_WIDTH = 1 << 25  # seq values, with gaps between records
 
 
 def keyed_fold(
@@ -32,8 +32,7 @@ def keyed_fold(
     step: Callable[[Column, Column], Column],
     combine: Callable[[Column, Column], Column] | None = None,
     *,
-    width: int | None = None,
-    rows_per_group: int = DEFAULT_ROWS_PER_GROUP,
+    width: int = RANGE_WIDTH,
     whole_keys: bool = False,
 ) -> DataFrame:
     """Fold each key's records (struct of ``order`` then ``fields``) in order.
@@ -47,8 +46,6 @@ def keyed_fold(
         return df.groupBy(*keys).agg(
             F.aggregate(F.array_sort(F.collect_list(record)), init, step).alias("acc")
         )
-    if width is None:
-        width = bucket_width(df, order[0], rows_per_group).width
     grouped = (
         df.withColumn("_range", _bucket_of(F.col(order[0]), width))
         .groupBy(*keys, "_range")

@@ -27,8 +27,7 @@ from kelp.functions.transactions import (
 )
 from kelp.operators import (
     Running,
-    SeqRanges,
-    bucket_width,
+    RANGE_WIDTH,
     distinct_estimate,
     fail_on_rejects,
     keep_where,
@@ -56,7 +55,7 @@ def decode(log: DataFrame, fallback_time: Column | None = None) -> DataFrame:
     fallback = fallback_time if fallback_time is not None else job_start()
     parsed = log.select("seq", "key", "log_ts", "value", parse_payload(F.col("value")).alias("_p"))
     cols = payload_columns(F.col("value"), F.col("_p"), fallback)
-    is_object = F.col("_p").isNotNull() & F.col("_p._corrupt_record").isNull()
+    is_object = F.col("_p").isNotNull()
     return parsed.select("seq", "key", "log_ts", "value", is_object.alias("is_object"),
                          *[c.alias(n) for n, c in cols.items()])
 
@@ -88,12 +87,6 @@ def rejected_transactions(log: DataFrame) -> DataFrame:
     return keep_where(d, F.col("reason").isin(*REJECT_REASONS), ["seq", "value", "reason"]).distinct()
 
 
-def _width(log: DataFrame, rows_per_bucket: int | None) -> SeqRanges:
-    """Seq-range width for running scans, sized on the raw log's ``seq``."""
-    kw = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    return bucket_width(log, "seq", **kw)
-
-
 def _floor_epoch(t: Column) -> Column:
     return F.greatest(t, epoch())
 
@@ -135,7 +128,7 @@ def balances_as_of(log: DataFrame, cut: int, fallback_time: Column | None = None
 
 
 def running_balances(log: DataFrame, fallback_time: Column | None = None,
-                     rows_per_bucket: int | None = None) -> DataFrame:
+                     width: int = RANGE_WIDTH) -> DataFrame:
     """One row per accepted transaction: ``seq``, ``name`` and the account's
     ``count``, ``balance`` and ``time`` up to and including it.
 
@@ -146,30 +139,25 @@ def running_balances(log: DataFrame, fallback_time: Column | None = None,
         tx, ["name"], ["seq"],
         {"count": Running("count"), "balance": Running("sum", "amount"),
          "latest": Running("max", "time")},
-        distinct_rows=True, width=_width(log, rows_per_bucket),
+        distinct_rows=True, width=width,
     )
     return out.select("seq", "name", F.col("count").cast("bigint").alias("count"), "balance",
                       _floor_epoch(F.col("latest")).alias("time"))
 
 
-def daily_closing_balances(log: DataFrame, fallback_time: Column | None = None,
-                           rows_per_bucket: int | None = None) -> DataFrame:
-    """Each account's balance at the end of every UTC day (of the record
-    time) on which it had an accepted transaction: ``name``, ``day``,
-    ``count``, ``balance``, ``time`` after the day's last transaction."""
-    tx = accepted(log, fallback_time, extra=("log_ts",)).select(
-        "seq", "name", "amount", "time", utc_day(F.col("log_ts")).alias("day"))
-    out = keyed_running(
-        tx, ["name"], ["seq"],
-        {"count": Running("count"), "balance": Running("sum", "amount"),
-         "latest": Running("max", "time")},
-        distinct_rows=True, width=_width(log, rows_per_bucket),
-    )
-    last = out.groupBy("name", "day").agg(
-        F.max_by(F.struct("count", "balance", "latest"), "seq").alias("s"))
-    return last.select("name", "day", F.col("s.count").cast("bigint").alias("count"),
-                       F.col("s.balance").alias("balance"),
-                       _floor_epoch(F.col("s.latest")).alias("time"))
+def daily_closing_balances(log: DataFrame, fallback_time: Column | None = None) -> DataFrame:
+    """Each account's balance at the end of every UTC day on which it had an
+    accepted transaction: ``name``, ``day``, ``count``, ``balance``, ``time`` over
+    all transactions with a record time up to that day, whenever they arrived.
+
+    Days are summed first, so the running totals are over one row per account
+    and day."""
+    tx = one_per_seq(accepted(log, fallback_time, extra=("log_ts",))).withColumn("day", utc_day(F.col("log_ts")))
+    days = tx.groupBy("name", "day").agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"),
+                                         F.max("time").alias("time"))
+    upto = Window.partitionBy("name").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.select("name", "day", F.sum("count").over(upto).alias("count"), F.sum("balance").over(upto).alias("balance"),
+                       _floor_epoch(F.max("time").over(upto)).alias("time"))
 
 
 def balance_document(count: Column, balance: Column, time: Column) -> Column:
@@ -182,29 +170,29 @@ def balance_document(count: Column, balance: Column, time: Column) -> Column:
 
 
 def balance_changelog_json(log: DataFrame, fallback_time: Column | None = None,
-                           rows_per_bucket: int | None = None) -> DataFrame:
+                           width: int = RANGE_WIDTH) -> DataFrame:
     """Running balances as keyed JSON records: ``seq``, ``key`` (name),
     ``value``."""
-    rb = running_balances(log, fallback_time, rows_per_bucket)
+    rb = running_balances(log, fallback_time, width)
     return rb.select("seq", F.col("name").alias("key"),
                      balance_document(F.col("count"), F.col("balance"), F.col("time")).alias("value"))
 
 
 def account_balances_json(log: DataFrame, fallback_time: Column | None = None,
-                          rows_per_bucket: int | None = None) -> DataFrame:
+                          width: int = RANGE_WIDTH) -> DataFrame:
     """The compacted accounts log: the last balance document per name."""
-    changelog = balance_changelog_json(log, fallback_time, rows_per_bucket)
+    changelog = balance_changelog_json(log, fallback_time, width)
     return changelog.groupBy("key").agg(F.max_by("value", "seq").alias("value"))
 
 
 def late_transactions(log: DataFrame, fallback_time: Column | None = None,
-                      rows_per_bucket: int | None = None) -> DataFrame:
+                      width: int = RANGE_WIDTH) -> DataFrame:
     """Accepted transactions dated before the account's stored time (the
     later of the epoch and the latest earlier time): ``seq``, ``name``,
     ``time``, ``stored_time``."""
     tx = accepted(log, fallback_time).select("seq", "name", "time")
     out = keyed_running(tx, ["name"], ["seq"], {"before": Running("max", "time", before=True)},
-                        distinct_rows=True, width=_width(log, rows_per_bucket))
+                        distinct_rows=True, width=width)
     stored = F.coalesce(_floor_epoch(F.col("before")), epoch())
     return out.select("seq", "name", "time", stored.alias("stored_time")).where(
         F.col("time") < F.col("stored_time")
@@ -212,10 +200,10 @@ def late_transactions(log: DataFrame, fallback_time: Column | None = None,
 
 
 def lowest_running_balance(log: DataFrame, fallback_time: Column | None = None,
-                           rows_per_bucket: int | None = None) -> DataFrame:
+                           width: int = RANGE_WIDTH) -> DataFrame:
     """``name``, ``lowest`` running balance, ``lowest_seq`` (first reached),
     ``final`` balance and ``overdrawn``."""
-    rb = running_balances(log, fallback_time, rows_per_bucket)
+    rb = running_balances(log, fallback_time, width)
     return rb.groupBy("name").agg(
         F.min("balance").alias("lowest"),
         F.min_by("seq", F.struct("balance", "seq")).alias("lowest_seq"),
@@ -366,15 +354,14 @@ def _balance_combine(acc: Column, part: Column) -> Column:
 
 
 def balance_fold(log: DataFrame, fallback_time: Column | None = None,
-                 rows_per_group: int | None = None) -> DataFrame:
+                 width: int = 1 << 25) -> DataFrame:
     """Balances through the generic ordered fold: the account aggregator
     (count + 1, balance + amount, later time) started from (0, 0.0, epoch)."""
     tx = decode_transactions(log, fallback_time)
     init = F.struct(F.lit(0).cast("bigint").alias("count"), F.lit(0.0).alias("balance"),
                     epoch().alias("time"))
-    kw = {} if rows_per_group is None else {"rows_per_group": rows_per_group}
     folded = keyed_fold(tx, ["name"], ["seq"], ["amount", "time"], init,
-                        _balance_step, _balance_combine, **kw)
+                        _balance_step, _balance_combine, width=width)
     return folded.select("name", F.col("acc.count").alias("count"),
                          F.col("acc.balance").alias("balance"), F.col("acc.time").alias("time"))
 

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from kelp.functions import field, fold_case, long_to_bytes, only_empty_fields_after_first, utc_day
 from kelp.operators import (
     Running,
-    SeqRanges,
-    bucket_width,
+    RANGE_WIDTH,
     count_current,
     distinct_estimate,
     fail_on_rejects,
@@ -151,19 +150,14 @@ def color_share(log: DataFrame) -> DataFrame:
     return counts.select("color", "count", (F.col("count") / total).alias("share"))
 
 
-def _width(log: DataFrame, rows_per_bucket: int | None) -> SeqRanges:
-    kw = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    return bucket_width(log, "seq", **kw)
-
-
-def _with_previous_color(votes: DataFrame, width: SeqRanges) -> DataFrame:
+def _with_previous_color(votes: DataFrame, width: int) -> DataFrame:
     return keyed_running(
         votes, ["user"], ["seq"], {"prev": Running("prev", "color")}, distinct_rows=True,
         width=width,
     )
 
 
-def favorite_color_changelog(log: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
+def favorite_color_changelog(log: DataFrame, width: int = RANGE_WIDTH) -> DataFrame:
     """Every update the uncached count table emits, in ``seq`` order: for a
     user's first vote (``seq``, 0, color, count after adding); for later
     votes (``seq``, 0, old color, count after removing) then (``seq``, 1, new
@@ -173,7 +167,6 @@ def favorite_color_changelog(log: DataFrame, rows_per_bucket: int | None = None)
     popular color never lands whole on one task: the previous color per user,
     then the running count per color over the signed moves."""
     votes = accepted_votes(log).select("seq", "user", "color")
-    width = _width(log, rows_per_bucket)
     with_prev = _with_previous_color(votes, width)
     moves = with_prev.select(
         "seq", F.explode(signed_moves(F.col("prev"), F.col("color"))).alias("m")
@@ -185,11 +178,11 @@ def favorite_color_changelog(log: DataFrame, rows_per_bucket: int | None = None)
                           F.col("count").cast("bigint").alias("count"))
 
 
-def vote_changes_per_user(log: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
+def vote_changes_per_user(log: DataFrame, width: int = RANGE_WIDTH) -> DataFrame:
     """``user``, ``votes`` (accepted), ``changes`` (votes whose color differs
     from the user's previous vote) and ``current_color``."""
     votes = accepted_votes(log).select("seq", "user", "color")
-    with_prev = _with_previous_color(votes, _width(log, rows_per_bucket))
+    with_prev = _with_previous_color(votes, width)
     changed = (F.col("prev").isNotNull() & (F.col("prev") != F.col("color"))).cast("bigint")
     per_user = with_prev.groupBy("user").agg(
         F.count(F.lit(1)).alias("votes"),
@@ -200,12 +193,12 @@ def vote_changes_per_user(log: DataFrame, rows_per_bucket: int | None = None) ->
                            _color_of(F.col("_idx"), ALLOWED_COLORS).alias("current_color"))
 
 
-def color_transitions(log: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
+def color_transitions(log: DataFrame, width: int = RANGE_WIDTH) -> DataFrame:
     """How users move between colors: ``from_color``, ``to_color`` and
     ``votes``, over every accepted vote that follows an earlier accepted vote
     of the same user (repeats of the same color included)."""
     votes = accepted_votes(log).select("seq", "user", "color")
-    with_prev = _with_previous_color(votes, _width(log, rows_per_bucket))
+    with_prev = _with_previous_color(votes, width)
     return (
         with_prev.where(F.col("prev").isNotNull())
         .groupBy(F.col("prev").alias("from_color"), F.col("color").alias("to_color"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kelp.functions import fold_case, long_to_bytes, tokens, utc_day
 from kelp.operators import (
     Running,
-    bucket_width,
+    RANGE_WIDTH,
     distinct_estimate,
     fail_on_rejects,
     frequent_items,
@@ -114,20 +114,12 @@ def distinct_word_count(log: DataFrame) -> DataFrame:
     )
 
 
-def _token_estimate(log: DataFrame):
-    """Rough tokens per line (spaces + 1), for sizing scan buckets only."""
-    v = F.col("value")
-    return F.when(v.isNull(), 0).otherwise(F.length(v) - F.length(F.replace(v, F.lit(" "), F.lit(""))) + 1)
-
-
-def word_count_updates(log: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
+def word_count_updates(log: DataFrame, width: int = RANGE_WIDTH) -> DataFrame:
     """The uncached changelog of the counts table: one row per token in
     (``seq``, ``pos``) order with the word's count up to and including it.
 
     A running count per word; a frequent word is split into seq ranges (see
     :mod:`kelp.operators.scan`)."""
-    kw = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    width = bucket_width(log, "seq", rows=_token_estimate(log), **kw)
     rows = token_rows(log).select("seq", F.col("pos").cast("int").alias("pos"), "word")
     out = keyed_running(rows, ["word"], ["seq", "pos"], {"count": Running("count")}, width=width)
     return out.select("seq", "pos", "word", F.col("count").cast("bigint").alias("count"))

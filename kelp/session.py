@@ -50,20 +50,15 @@ def local_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    Raises when it is unset: jobs never fall back to a machine-local folder.
+    """The shared folder named by ``spark.checkpoint.dir``, or else the session's
+    warehouse folder, where its tables go. On a cluster both must be shared.
     """
     conf = spark.sparkContext.getConf()
     root = conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 

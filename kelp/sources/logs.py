@@ -81,16 +81,14 @@ def kafka_write_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
     }
 
 
-def from_kafka_records(df: DataFrame, seq: Column | None = None) -> DataFrame:
+def from_kafka_records(df: DataFrame, seq: Column) -> DataFrame:
     """Map Kafka source columns onto the log columns.
 
-    Kafka only orders records within a partition. When a key always stays in
-    one partition, ``offset`` orders it; otherwise pass ``seq`` explicitly, for
-    example from ``timestamp``, ``partition`` and ``offset``.
+    ``seq`` must order all records and never repeat. Kafka's ``offset`` alone does
+    so only in a topic of one partition; otherwise combine it with ``partition``.
     """
-    order = seq if seq is not None else F.col("offset")
     return df.select(
-        order.cast("bigint").alias("seq"),
+        seq.cast("bigint").alias("seq"),
         F.col("partition").cast("int").alias("log_partition"),
         F.col("offset").cast("bigint").alias("log_offset"),
         F.col("timestamp").alias("log_ts"),

@@ -33,9 +33,7 @@ def _amount(v):
     if isinstance(v, str):
         try:
             s = v.strip()
-            if "_" in s:
-                return None
-            return float(s)
+            return float(s) if set(s) <= set("+-.0123456789eE") else None
         except ValueError:
             return None
     return None

@@ -9,6 +9,10 @@ import tempfile
 
 import pytest
 
+# Python workers import the library from the checkout too
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [
+    os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH")]))
+
 from kelp.session import local_session
 
 

@@ -156,15 +156,19 @@ def test_quality_reports(case):
 
 def test_daily_closing_balances(case):
     log, records = case
-    from tests.bank_model import running
-
-    rows, _ = running(records)
-    day_of = {r["seq"]: r["log_ts"].date() for r, _d in records}
-    last = {}
-    for seq, name, c, b, t in rows:
-        last[(name, day_of[seq])] = (name, day_of[seq], c, b, t)
+    by_name = {}
+    for r, d in records:
+        if d[0] == "accepted":
+            by_name.setdefault(d[1], []).append((r["log_ts"].date(), d[2], d[3]))
+    epoch = dt.datetime(1970, 1, 1)
+    want = []
+    for name, rows in by_name.items():
+        for day in {row[0] for row in rows}:
+            upto = [row for row in rows if row[0] <= day]
+            latest = max(epoch.replace(tzinfo=row[2].tzinfo) if row[2].year < 1970 else row[2] for row in upto)
+            want.append((name, day, len(upto), sum(row[1] for row in upto), latest))
     got = [tuple(r) for r in balances.daily_closing_balances(log, fb()).collect()]
-    _assert_rows(got, list(last.values()))
+    _assert_rows(got, want)
 
 
 def _round2(x):

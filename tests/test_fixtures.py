@@ -56,7 +56,7 @@ def test_top_words_ties_by_code_point(spark):
 
 def test_word_count_updates_one_row_per_token(spark):
     log = make_log(spark, ["a b a", "b", "a"])
-    rows = words.word_count_updates(log, rows_per_bucket=2).orderBy("seq", "pos").collect()
+    rows = words.word_count_updates(log, width=2).orderBy("seq", "pos").collect()
     assert [(r.seq, r.pos, r.word, r["count"]) for r in rows] == [
         (0, 0, "a", 1), (0, 1, "b", 1), (0, 2, "a", 2), (1, 0, "b", 2), (2, 0, "a", 3)]
 
@@ -83,7 +83,7 @@ def test_vote_counts_keep_zero(spark):
 
 def test_vote_changelog(spark):
     log = make_log(spark, VOTES, copies={2, 7})
-    rows = votes.favorite_color_changelog(log, rows_per_bucket=3).orderBy("seq", "step").collect()
+    rows = votes.favorite_color_changelog(log, width=3).orderBy("seq", "step").collect()
     assert [(r.seq, r.step, r.color, r["count"]) for r in rows] == [
         (0, 0, "blue", 1), (1, 0, "green", 1), (2, 0, "blue", 0), (2, 1, "red", 1),
         (3, 0, "red", 2), (7, 0, "red", 1), (7, 1, "red", 2), (8, 0, "green", 2)]
@@ -98,7 +98,7 @@ def test_vote_rejects(spark):
 
 def test_vote_changes_per_user(spark):
     log = make_log(spark, ["a,red", "a,red", "a,blue", "b,green", "a,red"])
-    rows = votes.vote_changes_per_user(log, rows_per_bucket=2).collect()
+    rows = votes.vote_changes_per_user(log, width=2).collect()
     assert_same_rows(rows, [("a", 4, 2, "red"), ("b", 1, 0, "green")])
 
 
@@ -133,7 +133,7 @@ TX = [
 
 def test_running_balance_documents(spark):
     log = make_log(spark, TX, copies={1})
-    got = balances.balance_changelog_json(log, fixed_time(), rows_per_bucket=3).collect()
+    got = balances.balance_changelog_json(log, fixed_time(), width=3).collect()
     assert sorted((r.seq, r.key, r.value) for r in got) == [
         (0, "Ann", '{"count":1,"balance":0.1,"time":"2020-01-01T00:00:10Z"}'),
         (1, "Ann", '{"count":2,"balance":0.30000000000000004,"time":"2020-01-01T00:00:10Z"}'),

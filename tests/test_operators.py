@@ -22,16 +22,16 @@ def _random_rows(seed, n=400):
     return rows
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1, 13, 10_000])
-def test_keyed_running_matches_brute_force(spark, rows_per_bucket):
-    rows = _random_rows(rows_per_bucket)
+@pytest.mark.parametrize("width", [1, 13, 10_000])
+def test_keyed_running_matches_brute_force(spark, width):
+    rows = _random_rows(width)
     df = spark.createDataFrame(rows + rows[:25], "seq long, k string, x double, t long, c string")
     out = keyed_running(
         df, ["k"], ["seq"],
         {"n": Running("count"), "s": Running("sum", "x"), "lo": Running("min", "t"),
          "hi": Running("max", "t"), "hi_before": Running("max", "t", before=True),
          "n_before": Running("count", before=True), "prev": Running("prev", "c")},
-        rows_per_bucket=rows_per_bucket, distinct_rows=True,
+        width=width, distinct_rows=True,
     ).collect()
     state = {}
     want = {}
@@ -62,7 +62,7 @@ def test_keyed_fold_matches_sequential(spark):
                         F.coalesce(part["last"], acc["last"]).alias("last"))
 
     got = {r.k: r.acc for r in keyed_fold(df, ["k"], ["seq"], ["x", "c"], init, step, combine,
-                                          rows_per_group=9).collect()}
+                                          width=9).collect()}
     whole = {r.k: r.acc for r in keyed_fold(df, ["k"], ["seq"], ["x", "c"], init, step,
                                             whole_keys=True).collect()}
     want = {}
@@ -86,7 +86,7 @@ def test_hot_key_is_spread_over_tasks(spark):
     rows = [(i, "hot", 1.0) for i in range(3000)] + [(i, f"k{i}", 1.0) for i in range(3000, 3100)]
     df = spark.createDataFrame(rows, "seq long, k string, x double").repartition(4)
     out = keyed_running(df, ["k"], ["seq"], {"n": Running("count"), "s": Running("sum", "x")},
-                        rows_per_bucket=100)
+                        width=100)
     # adaptive execution would merge these small partitions into one
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:

@@ -76,7 +76,7 @@ def test_vote_counts_and_changelog_model(spark, values, copies):
         current[user] = color
     got = {r.color: r["count"] for r in votes.favorite_color_counts(log).collect()}
     assert got == {c: count.get(c, 0) for c in ever}
-    rows = votes.favorite_color_changelog(log, rows_per_bucket=3).collect()
+    rows = votes.favorite_color_changelog(log, width=3).collect()
     assert sorted((r.seq, r.step, r.color, r["count"]) for r in rows) == changelog
 
 
@@ -134,7 +134,7 @@ def test_running_balances_model(spark, values, copies):
     records = [({"seq": i, "value": v}, model.decode(v, fallback)) for i, v in enumerate(values)]
     rows, state = model.running(records)
     fb = F.lit(fallback).cast("timestamp")
-    got = sorted(tuple(r) for r in balances.running_balances(log, fb, rows_per_bucket=2).collect())
+    got = sorted(tuple(r) for r in balances.running_balances(log, fb, width=2).collect())
     assert len(got) == len(rows)
     for g, w in zip(got, sorted(rows)):
         assert g[:3] == w[:3] and abs(g[3] - w[3]) <= 1e-9 and g[4] == w[4]
