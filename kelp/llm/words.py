@@ -15,6 +15,7 @@ import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
 SHINGLE_WORDS = 5
+BAGS = 1 << 20  # texts that one call of bags can tell apart
 SEPARATORS = (9, 10, 11, 12, 13, 32)
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -138,7 +139,7 @@ def shingles(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.nd
 
 def bags(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, hash, count) of the distinct hashes of each text, sorted by both.
-    Hashes keep 44 bits, so that one sort of plain integers does it."""
+    Hashes keep 44 bits, so that one sort of plain integers does it for up to BAGS texts."""
     key = np.sort((text.astype(np.uint64) << np.uint64(44)) | (hashes >> np.uint64(20)))
     new = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
     count = np.diff(np.append(new, len(key)))
@@ -161,7 +162,14 @@ def simhash(text: np.ndarray, hashes: np.ndarray, n_texts: int) -> np.ndarray:
         return out
     first = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
     size = np.diff(np.append(first, len(text)))
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    ones = np.add.reduceat(bits, first, axis=0, dtype=np.int32)
+    # Eight counters of one byte fit into an integer, so a text is summed in runs of up to 255 features.
+    runs = -(-size // 255)
+    run = np.cumsum(runs) - runs  # the first of each text
+    start = np.repeat(first, runs) + 255 * (np.arange(runs.sum()) - np.repeat(run, runs))
+    counts = np.empty((len(start), 8, 8), np.uint8)  # by byte, then by bit from the highest
+    lowest = np.uint64(0x0101010101010101)
+    for k in range(8):
+        counts[:, :, 7 - k] = np.add.reduceat((hashes >> np.uint64(k)) & lowest, start).view(np.uint8).reshape(-1, 8)
+    ones = np.add.reduceat(counts.reshape(-1, 64), run, axis=0, dtype=np.int32)
     out[text[first]] = np.packbits(2 * ones > size[:, None], axis=1).view(np.uint64).ravel()
     return out
