@@ -51,7 +51,7 @@ def write_log_segments(
     return bounds
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
@@ -59,7 +59,7 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 def _committed_batches(spark: SparkSession, out_dir: str) -> list[int]:
     """Ids of the batches whose write completed, in ascending order."""
-    fs, root = _hadoop_fs(spark, f"{out_dir.rstrip('/')}/{_COMMITS}")
+    fs, root = hadoop_fs(spark, f"{out_dir.rstrip('/')}/{_COMMITS}")
     if not fs.exists(root):
         return []
     return sorted(int(st.getPath().getName()) for st in fs.listStatus(root)
@@ -67,7 +67,7 @@ def _committed_batches(spark: SparkSession, out_dir: str) -> list[int]:
 
 
 def _read_marker(spark: SparkSession, out_dir: str, batch_id: int) -> int | None:
-    fs, path = _hadoop_fs(spark, f"{out_dir}/{_COMMITS}/{batch_id}")
+    fs, path = hadoop_fs(spark, f"{out_dir}/{_COMMITS}/{batch_id}")
     stream = fs.open(path)
     try:
         text = stream.readUTF()
@@ -122,7 +122,7 @@ class BatchLogSink:
     __call__ = write
 
     def _commit(self, spark: SparkSession, batch_id: int, high: int | None) -> None:
-        fs, marker = _hadoop_fs(spark, f"{self.out_dir}/{_COMMITS}/{batch_id}")
+        fs, marker = hadoop_fs(spark, f"{self.out_dir}/{_COMMITS}/{batch_id}")
         stream = fs.create(marker, True)
         try:
             stream.writeUTF("" if high is None else str(high))
@@ -151,7 +151,7 @@ _SNAPSHOTS = "_snapshots"
 
 def _snapshot_markers(spark: SparkSession, out_dir: str) -> dict[int, str]:
     """Completed snapshots: last batch id included -> snapshot folder name."""
-    fs, root = _hadoop_fs(spark, f"{out_dir}/{_SNAPSHOTS}/_done")
+    fs, root = hadoop_fs(spark, f"{out_dir}/{_SNAPSHOTS}/_done")
     if not fs.exists(root):
         return {}
     found = {}
@@ -212,7 +212,7 @@ def compact_batch_log(spark: SparkSession, out_dir: str, schema: str, keys: list
         "batch", F.lit(upto).cast("bigint"))
     folder = f"upto={upto}-{uuid.uuid4().hex}"
     latest.write.parquet(f"{out_dir}/{_SNAPSHOTS}/{folder}")
-    fs, marker = _hadoop_fs(spark, f"{out_dir}/{_SNAPSHOTS}/_done/{upto}~{folder}")
+    fs, marker = hadoop_fs(spark, f"{out_dir}/{_SNAPSHOTS}/_done/{upto}~{folder}")
     fs.create(marker, False).close()
     return upto
 

@@ -15,7 +15,9 @@ Each ``start_*`` function returns the started queries; call
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -24,7 +26,7 @@ from kelp.functions import instant_text, tokens
 from kelp.operators import keep_where
 from kelp.plans import balances, votes
 from kelp.sources import BatchLogSink, read_batch_log, read_log_stream
-from kelp.sources.sinks import SplitSink, compact_batch_log, read_latest
+from kelp.sources.sinks import SplitSink, compact_batch_log, hadoop_fs, read_latest
 from kelp.streaming import state as st
 
 
@@ -225,9 +227,28 @@ def compact_latest_values(spark: SparkSession, out_dir: str) -> int | None:
 
 # -------------------------------------------------------------- transactions
 
-def _decoded_stream(spark, log_dir, files_per_batch):
+def _first_start(spark: SparkSession, checkpoint_dir: str) -> Column:
+    """When the job with this checkpoint folder first started. The time is kept
+    there, so records without a time get the same one after every restart."""
+    path = f"{checkpoint_dir.rstrip('/')}/first_start"
+    fs, kept = hadoop_fs(spark, path)
+    if not fs.exists(kept):
+        _, new = hadoop_fs(spark, f"{path}-{uuid.uuid4().hex}")
+        now = spark.range(1).select(F.unix_millis(balances.job_start())).first()[0]
+        stream = fs.create(new, False)
+        stream.writeLong(now)
+        stream.close()
+        fs.rename(new, kept)
+    stream = fs.open(kept)
+    try:
+        return F.timestamp_millis(F.lit(stream.readLong()))
+    finally:
+        stream.close()
+
+
+def _decoded_stream(spark, log_dir, checkpoint_dir, files_per_batch, fallback_time):
     raw = read_log_stream(spark, log_dir, files_per_batch)
-    decoded = balances.decode(raw)
+    decoded = balances.decode(raw, _first_start(spark, checkpoint_dir) if fallback_time is None else fallback_time)
     accepted = keep_where(decoded, F.col("status") == "accepted",
                           [*balances.TX_COLUMNS, "time_text"])
     rejected = keep_where(decoded.withColumnRenamed("status", "reason"),
@@ -236,15 +257,15 @@ def _decoded_stream(spark, log_dir, files_per_batch):
 
 
 def start_running_balances(spark: SparkSession, log_dir: str, out_dir: str, checkpoint_dir: str,
-                           files_per_batch: int | None = 1, sink_wrapper=None
-                           ) -> list[StreamingQuery]:
+                           files_per_batch: int | None = 1, sink_wrapper=None,
+                           fallback_time: Column | None = None) -> list[StreamingQuery]:
     """One balance update per accepted transaction, from per-account state
     (count, balance, latest time, last applied ``seq``). Late transactions
     always count (no watermark). Rejects go to a rejects log.
 
     ``sink_wrapper`` optionally wraps the updates sink (for example to observe
     or interrupt batches)."""
-    accepted, rejected = _decoded_stream(spark, log_dir, files_per_batch)
+    accepted, rejected = _decoded_stream(spark, log_dir, checkpoint_dir, files_per_batch, fallback_time)
     tx = accepted.select("seq", "name", "amount", F.unix_micros("time").alias("time_us"))
     updates = tx.groupBy("name").applyInPandasWithState(
         st.balance_updates, st.BALANCE_UPDATES, st.BALANCE_STATE, "append",
@@ -281,7 +302,7 @@ def start_decoded_transactions(spark: SparkSession, log_dir: str, out_dir: str,
     """Typed transactions (``transactions``) and a quarantine of rejected
     records with their reason (``rejects``), each record written once."""
     raw = read_log_stream(spark, log_dir, files_per_batch)
-    decoded = balances.decode(raw, fallback_time)
+    decoded = balances.decode(raw, _first_start(spark, checkpoint_dir) if fallback_time is None else fallback_time)
 
     typed = keep_where(decoded, F.col("status") == "accepted", balances.TX_COLUMNS)
     rejected = keep_where(decoded.withColumnRenamed("status", "reason"),
@@ -291,11 +312,11 @@ def start_decoded_transactions(spark: SparkSession, log_dir: str, out_dir: str,
 
 
 def start_export_transactions(spark: SparkSession, log_dir: str, out_dir: str,
-                              checkpoint_dir: str, files_per_batch: int | None = 1
-                              ) -> list[StreamingQuery]:
+                              checkpoint_dir: str, files_per_batch: int | None = 1,
+                              fallback_time: Column | None = None) -> list[StreamingQuery]:
     """Accepted transactions published as keyed JSON records (``seq``,
     ``key``, ``value``); bad records quarantined with a reason."""
-    accepted, rejected = _decoded_stream(spark, log_dir, files_per_batch)
+    accepted, rejected = _decoded_stream(spark, log_dir, checkpoint_dir, files_per_batch, fallback_time)
     shown_time = F.when(F.col("time_ok"), instant_text(F.col("time"))).otherwise(
         F.col("time_text"))
     records = accepted.select(

@@ -130,6 +130,13 @@ def test_stream_decode_and_export(spark, scratch_dir):
     assert_same_rows(records.collect(), balances.export_transactions(log).collect())
 
 
+def test_restarts_keep_the_fallback_time(spark, scratch_dir):
+    log = make_log(spark, ['{"name":"Ann","amount":1,"time":"soon"}'] * 5)  # made-up records without a proper time
+    out = _run_in_parts(spark, log, scratch_dir, s.start_decoded_transactions, (1, 1))
+    typed = read_batch_log(spark, f"{out}/transactions")
+    assert typed.agg(F.count("time"), F.countDistinct("time")).first() == (5, 1)
+
+
 def test_compacted_state_tables(spark, scratch_dir):
     log = make_log(spark, TX + TX[:3], copies={2})
     log_dir, out_dir, cp = _dirs(scratch_dir)
