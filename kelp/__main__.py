@@ -8,7 +8,7 @@
 job and writes its result as parquet to ``output`` (which must not exist).
 ``stream`` runs a streaming job over a folder of log segments until it has
 processed everything there, keeping its state under ``checkpoint_dir``; run
-it again to resume.
+it again to resume. With ``--every "10 seconds"`` it goes on until it is stopped.
 """
 
 from __future__ import annotations
@@ -54,11 +54,12 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("tables_dir")
     run.add_argument("output")
-    stream = sub.add_parser("stream", help="run a streaming job until it has caught up")
+    stream = sub.add_parser("stream", help="run a streaming job")
     stream.add_argument("job", choices=sorted(STREAMS))
     stream.add_argument("log_dir")
     stream.add_argument("out_dir")
     stream.add_argument("checkpoint_dir")
+    stream.add_argument("--every", help="keep running, with a batch at this interval")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -77,7 +78,7 @@ def main(argv: list[str] | None = None) -> int:
     from kelp import streaming
 
     start = getattr(streaming, STREAMS[args.job])
-    streaming.run_to_end(start(spark, args.log_dir, args.out_dir, args.checkpoint_dir))
+    streaming.run_to_end(start(spark, args.log_dir, args.out_dir, args.checkpoint_dir, every=args.every))
     return 0
 
 

@@ -148,16 +148,17 @@ def incremental_balance_merge(spark: SparkSession, balances_dir: str, tables_dir
     """Merge the transactions after a stored balances table's merged ``seq``.
 
     ``balances_dir`` holds ``balances`` (name, count, balance, time) and
-    ``merged_seq`` (one row). The merged table and its new merged ``seq`` are
-    written to ``out_dir`` in the same layout and read back."""
+    ``merged_seq`` (one row: merged_seq, and fallback_ms, the time in milliseconds
+    that stands in for unreadable ones in every slice). The merged table and its
+    new merged ``seq`` are written to ``out_dir`` in the same layout and read back."""
     table = spark.read.parquet(f"{balances_dir}/balances")
-    merged_seq = spark.read.parquet(f"{balances_dir}/merged_seq").first()[0]
+    merged_seq, fallback_ms = spark.read.parquet(f"{balances_dir}/merged_seq").select("merged_seq", "fallback_ms").first()
     raw = _tx(spark, tables_dir)
-    merged = balances.merge_balances(table, merged_seq, raw)
+    merged = balances.merge_balances(table, merged_seq, raw, F.timestamp_millis(F.lit(fallback_ms)))
     merged.repartition("name").write.parquet(f"{out_dir}/balances")
     new_seq = raw.agg(F.max("seq")).first()[0]
     known = [s for s in (merged_seq, new_seq) if s is not None]
     top = max(known) if known else None
-    spark.createDataFrame([(top,)], "merged_seq BIGINT").write.parquet(
+    spark.createDataFrame([(top, fallback_ms)], "merged_seq BIGINT, fallback_ms BIGINT").write.parquet(
         f"{out_dir}/merged_seq")
     return spark.read.parquet(f"{out_dir}/balances")

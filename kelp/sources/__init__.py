@@ -4,6 +4,7 @@ from kelp.sources.logs import (
     LOG_COLUMNS,
     LOG_SCHEMA,
     from_kafka_records,
+    kafka_publisher,
     kafka_read_options,
     kafka_write_options,
     read_log,
@@ -25,6 +26,7 @@ __all__ = [
     "BatchLogSink",
     "compact_batch_log",
     "from_kafka_records",
+    "kafka_publisher",
     "kafka_read_options",
     "kafka_write_options",
     "keyed_record",

@@ -12,6 +12,8 @@ columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,6 +83,13 @@ def kafka_write_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
     }
 
 
+def kafka_publisher(bootstrap_servers: str, topic: str) -> Callable[[DataFrame], None]:
+    """A function that sends keyed records (``key``, ``value``) to a topic, for the
+    ``publish`` parameter of the streaming jobs. Each record arrives at least once."""
+    options = kafka_write_options(bootstrap_servers, topic)
+    return lambda records: records.write.format("kafka").options(**options).save()
+
+
 def from_kafka_records(df: DataFrame, seq: Column) -> DataFrame:
     """Map Kafka source columns onto the log columns.
 

@@ -6,13 +6,15 @@
 - :func:`keyed_record` shapes rows as ``(key, value)`` records for a keyed log
   such as Kafka.
 - :class:`BatchLogSink` is an exactly-once ``foreachBatch`` sink: each
-  micro-batch is written to its own folder, a retried batch overwrites its
-  earlier write, and only batches with a commit marker are visible to
+  micro-batch is written to its own folder, a retried batch replaces what an
+  interrupted write left, and only batches with a commit marker are visible to
   :func:`read_batch_log`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +68,11 @@ def _committed_batches(spark: SparkSession, out_dir: str) -> list[int]:
                   if st.getPath().getName().isdigit())
 
 
+def _is_committed(spark: SparkSession, out_dir: str, batch_id: int) -> bool:
+    fs, path = hadoop_fs(spark, f"{out_dir}/{_COMMITS}/{batch_id}")
+    return fs.exists(path)
+
+
 def _read_marker(spark: SparkSession, out_dir: str, batch_id: int) -> int | None:
     fs, path = hadoop_fs(spark, f"{out_dir}/{_COMMITS}/{batch_id}")
     stream = fs.open(path)
@@ -86,27 +93,36 @@ class BatchLogSink:
     source delivers the log in ``seq`` order.
 
     A batch's commit marker is written after its data and holds the greatest
-    ``seq`` written so far; readers only see batches that have one.
+    ``seq`` written so far; readers only see batches that have one. A committed
+    batch is never written again, so readers never see half of it. Batch ids
+    ascend by one, as Spark gives them, and a folder belongs to one checkpoint.
+
+    ``publish`` (optional) is called with the rows of each batch once they are
+    written, to send them elsewhere as well. If the job stops before the batch is
+    committed, it is called again with the same batch.
     """
 
     def __init__(self, out_dir: str, transform=None, seq_high_water: bool = False,
-                 seq_col: str = "seq"):
+                 seq_col: str = "seq", publish: Callable[[DataFrame], None] | None = None):
         self.out_dir = out_dir.rstrip("/")
         self.transform = transform
         self.seq_high_water = seq_high_water
         self.seq_col = seq_col
+        self.publish = publish
 
     def batch_dir(self, batch_id: int) -> str:
         return f"{self.out_dir}/batch={batch_id}"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
+        if _is_committed(spark, self.out_dir, batch_id):
+            df.write.format("noop").mode("overwrite").save()  # the query's state must still see the batch
+            return
         out = self.transform(df, batch_id) if self.transform else df
         previous = None
         if self.seq_high_water:
-            earlier = [b for b in _committed_batches(spark, self.out_dir) if b < batch_id]
-            if earlier:
-                previous = _read_marker(spark, self.out_dir, earlier[-1])
+            if _is_committed(spark, self.out_dir, batch_id - 1):
+                previous = _read_marker(spark, self.out_dir, batch_id - 1)
             if previous is not None:
                 out = out.where(F.col(self.seq_col) > F.lit(previous))
             out = out.distinct()
@@ -117,6 +133,8 @@ class BatchLogSink:
             own = spark.read.parquet(path).agg(F.max(self.seq_col)).first()[0]
             known = [v for v in (own, previous) if v is not None]
             high = max(known) if known else None
+        if self.publish:
+            self.publish(spark.read.parquet(path))
         self._commit(spark, batch_id, high)
 
     __call__ = write

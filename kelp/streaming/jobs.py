@@ -1,59 +1,79 @@
-"""Streaming jobs over log folders, each restartable from its checkpoint.
-
-Every job reads a log folder as a stream (oldest segment first), keeps its
-state in the checkpoint folder it is given, and writes through
-:class:`kelp.sources.BatchLogSink`, so a batch that is run again after a
-failure replaces its earlier write. Append-mode jobs write their results and
-their rejects from one query (the source is read and decoded once per
-micro-batch). Tables are read back with the ``read_*`` functions: the
-current state per key is the latest row per key across the written batches,
-starting from the newest snapshot made by the ``compact_*`` functions.
-
-Each ``start_*`` function returns the started queries; call
-:func:`run_to_end` to process everything available and stop.
+"""Streaming jobs over keyed logs, each restartable from its checkpoint.
+
+``log`` is a folder of log segments, read oldest first, or any streaming
+DataFrame with the log's columns that delivers records in ``seq`` order, such as
+a Kafka topic of one partition. A job keeps its state in the checkpoint folder it
+is given, and writes through :class:`kelp.sources.BatchLogSink`, so a batch that
+is run again after a failure counts once. Tables are read back with the
+``read_*`` functions: the current state per key is the latest row per key across
+the written batches, starting from the newest snapshot made by the ``compact_*``
+functions.
+
+Each ``start_*`` function returns the started queries. With ``every`` (such as
+"10 seconds") they run until they are stopped; without it they process what is
+there, which :func:`run_to_end` waits for. ``publish`` is called with each
+batch's keyed records (see :func:`kelp.sources.kafka_publisher`).
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from kelp.functions import instant_text, tokens
+from kelp.functions import instant_text, long_to_bytes, tokens
 from kelp.operators import keep_where
 from kelp.plans import balances, votes
 from kelp.sources import BatchLogSink, read_batch_log, read_log_stream
-from kelp.sources.sinks import SplitSink, compact_batch_log, hadoop_fs, read_latest
+from kelp.sources.sinks import SplitSink, compact_batch_log, hadoop_fs, keyed_record, read_latest
 from kelp.streaming import state as st
 
+Publish = Callable[[DataFrame], None]
+REJECT_COLUMNS = ["seq", "value", "reason"]
+VOTE_REJECTS = ("null_value", "missing_field")
+
+
+def _log_rows(spark: SparkSession, log: str | DataFrame, files_per_batch: int | None) -> DataFrame:
+    return read_log_stream(spark, log, files_per_batch) if isinstance(log, str) else log
+
 
 def _start(df: DataFrame, name: str, sink, checkpoint_dir: str, mode: str = "append",
-           available_now: bool = True) -> StreamingQuery:
-    writer = (
+           every: str | None = None) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
         df.writeStream.queryName(name).outputMode(mode).foreachBatch(sink)
         .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/{name}")
+        .trigger(**trigger).start()
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 second")
-    return writer.start()
-
-
-def _with_rejects(results: DataFrame, rejects: DataFrame, name: str, out_dir: str,
-                  checkpoint_dir: str, results_folder: str, results_dedupe: bool = False,
-                  sink_wrapper=None) -> StreamingQuery:
-    """One append-mode query writing ``results`` and ``rejects`` (derived from
-    the same source) to two folders of ``out_dir``."""
-    combined = results.withColumn("_kind", F.lit("result")).unionByName(
-        rejects.withColumn("_kind", F.lit("reject")), allowMissingColumns=True)
+
+
+def _keyed(publish: Publish | None, key: Column, value: Column) -> Publish | None:
+    """Have ``publish`` get a batch's rows as keyed records."""
+    return publish and (lambda rows: publish(rows.select(*keyed_record(key, value))))
+
+
+def _start_split(rows: DataFrame, columns: list[str], name: str, out_dir: str, checkpoint_dir: str,
+                 folder: str, every: str | None, dedupe: bool = True, publish: Publish | None = None,
+                 sink_wrapper=None) -> StreamingQuery:
+    """One append-mode query writing to two folders of ``out_dir``: the rows whose
+    ``_kind`` is "result" (their ``columns``) and those whose ``_kind`` is "reject"."""
     sink = SplitSink("_kind", {
-        "result": (results.columns,
-                   BatchLogSink(f"{out_dir}/{results_folder}", seq_high_water=results_dedupe)),
-        "reject": (rejects.columns, BatchLogSink(f"{out_dir}/rejects", seq_high_water=True)),
+        "result": (columns, BatchLogSink(f"{out_dir}/{folder}", seq_high_water=dedupe, publish=publish)),
+        "reject": (REJECT_COLUMNS, BatchLogSink(f"{out_dir}/rejects", seq_high_water=True)),
     })
-    return _start(combined, name, sink_wrapper(sink) if sink_wrapper else sink, checkpoint_dir)
+    return _start(rows, name, sink_wrapper(sink) if sink_wrapper else sink, checkpoint_dir, every=every)
+
+
+def _kinds(decoded: DataFrame, reasons: tuple[str, ...], columns: list[str]) -> DataFrame:
+    """Accepted and rejected records in one projection, so each is read and decoded once."""
+    status = F.col("status")
+    kind = F.when(status == "accepted", "result").when(status.isin(*reasons), "reject")
+    return keep_where(decoded.withColumns({"_kind": kind, "reason": status}), F.col("_kind").isNotNull(),
+                      list(dict.fromkeys([*columns, *REJECT_COLUMNS, "_kind"])))
 
 
 def read_state(spark: SparkSession, checkpoint_dir: str, query: str) -> DataFrame:
@@ -80,12 +100,13 @@ def run_to_end(queries: list[StreamingQuery]) -> None:
 
 # --------------------------------------------------------------- word counts
 
-def start_word_count(spark: SparkSession, log_dir: str, out_dir: str, checkpoint_dir: str,
-                     files_per_batch: int | None = 1) -> list[StreamingQuery]:
+def start_word_count(spark: SparkSession, log: str | DataFrame, out_dir: str, checkpoint_dir: str,
+                     files_per_batch: int | None = 1, every: str | None = None,
+                     publish: Publish | None = None) -> list[StreamingQuery]:
     """Word counts kept in state; each micro-batch publishes the counts of the
     words it touched (the changelog, merged per batch). Null values go to a
-    rejects log."""
-    lines = read_log_stream(spark, log_dir, files_per_batch)
+    rejects log. Published records hold the count as 8 bytes."""
+    lines = _log_rows(spark, log, files_per_batch)
     counts = (
         lines.select(F.explode(tokens(F.col("value"))).alias("word"))
         .groupBy("word").agg(F.count(F.lit(1)).alias("count"))
@@ -93,9 +114,10 @@ def start_word_count(spark: SparkSession, log_dir: str, out_dir: str, checkpoint
     rejects = lines.where(F.col("value").isNull()).select(
         "seq", "value", F.lit("null_value").alias("reason"))
     return [
-        _start(counts, "word_count", BatchLogSink(f"{out_dir}/counts"), checkpoint_dir, "update"),
+        _start(counts, "word_count", BatchLogSink(f"{out_dir}/counts", publish=_keyed(
+            publish, F.col("word"), long_to_bytes(F.col("count")))), checkpoint_dir, "update", every),
         _start(rejects, "word_count_rejects", BatchLogSink(f"{out_dir}/rejects", seq_high_water=True),
-               checkpoint_dir),
+               checkpoint_dir, every=every),
     ]
 
 
@@ -122,23 +144,18 @@ def compact_word_counts(spark: SparkSession, out_dir: str) -> int | None:
 
 # --------------------------------------------------------------------- votes
 
-def _accepted_vote_stream(spark, log_dir, files_per_batch):
-    raw = read_log_stream(spark, log_dir, files_per_batch)
-    decoded = votes.decode_votes(raw.select("seq", "log_ts", "value"))
-    accepted = decoded.where(F.col("status") == "accepted").select("seq", "user", "color")
-    rejected = decoded.where(F.col("status").isin("null_value", "missing_field")).select(
-        "seq", "value", F.col("status").alias("reason"))
-    return accepted, rejected
+def _decoded_votes(spark: SparkSession, log: str | DataFrame, files_per_batch: int | None) -> DataFrame:
+    return votes.decode_votes(_log_rows(spark, log, files_per_batch).select("seq", "value"))
 
 
-def start_vote_log(spark: SparkSession, log_dir: str, out_dir: str, checkpoint_dir: str,
-                   files_per_batch: int | None = 1) -> list[StreamingQuery]:
+def start_vote_log(spark: SparkSession, log: str | DataFrame, out_dir: str, checkpoint_dir: str,
+                   files_per_batch: int | None = 1, every: str | None = None) -> list[StreamingQuery]:
     """Append accepted votes, keyed by user and carrying ``seq``, to an
     intermediate log; rejects to a rejects log. Copies add nothing."""
-    accepted, rejected = _accepted_vote_stream(spark, log_dir, files_per_batch)
-    keyed = accepted.select("seq", F.col("user").alias("key"), "user", "color")
-    return [_with_rejects(keyed, rejected, "vote_log", out_dir, checkpoint_dir, "vote_log",
-                          results_dedupe=True)]
+    columns = ["seq", "key", "user", "color"]
+    decoded = _decoded_votes(spark, log, files_per_batch).withColumn("key", F.col("user"))
+    return [_start_split(_kinds(decoded, VOTE_REJECTS, columns), columns, "vote_log", out_dir, checkpoint_dir,
+                         "vote_log", every)]
 
 
 def read_vote_log(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -152,21 +169,23 @@ def _group_counts(moves_by_key: DataFrame) -> DataFrame:
     return moves.groupBy(F.col("grp").alias("color")).agg(F.sum("delta").alias("count"))
 
 
-def start_favorite_color_counts(spark: SparkSession, log_dir: str, out_dir: str,
-                                checkpoint_dir: str, files_per_batch: int | None = 1
+def start_favorite_color_counts(spark: SparkSession, log: str | DataFrame, out_dir: str,
+                                checkpoint_dir: str, files_per_batch: int | None = 1,
+                                every: str | None = None, publish: Publish | None = None
                                 ) -> list[StreamingQuery]:
     """Users per color kept current: each user's color is state, a new vote
     retracts the old color and adds the new one, and each micro-batch
     publishes the touched colors' counts (0 included). Rejects go to a
-    rejects log."""
-    accepted, rejected = _accepted_vote_stream(spark, log_dir, files_per_batch)
-    counts = _group_counts(accepted.select("seq", F.col("user").alias("key"),
+    rejects log. Published records hold the count as 8 bytes."""
+    decoded = _decoded_votes(spark, log, files_per_batch)
+    rejected = decoded.where(F.col("status").isin(*VOTE_REJECTS)).select("seq", "value", F.col("status").alias("reason"))
+    counts = _group_counts(decoded.where(F.col("status") == "accepted").select("seq", F.col("user").alias("key"),
                                            F.col("color").alias("grp")))
     return [
-        _start(counts, "favorite_color_counts", BatchLogSink(f"{out_dir}/counts"),
-               checkpoint_dir, "update"),
+        _start(counts, "favorite_color_counts", BatchLogSink(f"{out_dir}/counts", publish=_keyed(
+            publish, F.col("color"), long_to_bytes(F.col("count")))), checkpoint_dir, "update", every),
         _start(rejected, "favorite_color_rejects",
-               BatchLogSink(f"{out_dir}/rejects", seq_high_water=True), checkpoint_dir),
+               BatchLogSink(f"{out_dir}/rejects", seq_high_water=True), checkpoint_dir, every=every),
     ]
 
 
@@ -187,26 +206,25 @@ def compact_color_counts(spark: SparkSession, out_dir: str) -> int | None:
 
 # ------------------------------------------------------------------- upserts
 
-def start_upsert_color_counts(spark: SparkSession, log_dir: str, out_dir: str,
-                              checkpoint_dir: str, files_per_batch: int | None = 1
-                              ) -> list[StreamingQuery]:
+def start_upsert_color_counts(spark: SparkSession, log: str | DataFrame, out_dir: str,
+                              checkpoint_dir: str, files_per_batch: int | None = 1,
+                              every: str | None = None) -> list[StreamingQuery]:
     """Keys per current value over an upsert log, with changes and deletes
     retracting the old value."""
-    raw = read_log_stream(spark, log_dir, files_per_batch)
+    raw = _log_rows(spark, log, files_per_batch)
     rows = raw.where(F.col("key").isNotNull()).select("seq", "key", F.col("value").alias("grp"))
     return [_start(_group_counts(rows), "upsert_color_counts", BatchLogSink(f"{out_dir}/counts"),
-                   checkpoint_dir, "update")]
+                   checkpoint_dir, "update", every)]
 
 
-def start_latest_values(spark: SparkSession, log_dir: str, out_dir: str, checkpoint_dir: str,
-                        files_per_batch: int | None = 1) -> list[StreamingQuery]:
+def start_latest_values(spark: SparkSession, log: str | DataFrame, out_dir: str, checkpoint_dir: str,
+                        files_per_batch: int | None = 1, every: str | None = None) -> list[StreamingQuery]:
     """A current-state table of an upsert log: each micro-batch publishes the
-    new value of every key it changed (null when deleted)."""
-    raw = read_log_stream(spark, log_dir, files_per_batch)
-    rows = raw.where(F.col("key").isNotNull()).select("seq", "key", F.col("value").alias("val"))
-    changes = rows.groupBy("key").applyInPandasWithState(
-        st.latest_values, st.LATEST_CHANGES, st.LATEST_STATE, "append", GroupStateTimeout.NoTimeout)
-    return [_start(changes, "latest_values", BatchLogSink(f"{out_dir}/changes"), checkpoint_dir)]
+    latest value of every key it holds (null when deleted)."""
+    rows = _log_rows(spark, log, files_per_batch).where(F.col("key").isNotNull())
+    latest = rows.groupBy("key").agg(F.max_by(F.struct("value"), "seq").alias("last"), F.max("seq").alias("seq"))
+    return [_start(latest.select("key", F.col("last.value").alias("val"), "seq"), "latest_values",
+                   BatchLogSink(f"{out_dir}/changes"), checkpoint_dir, "update", every)]
 
 
 _LATEST_VALUES = ("key STRING, val STRING, seq BIGINT", ["key"], ["seq"])
@@ -246,32 +264,36 @@ def _first_start(spark: SparkSession, checkpoint_dir: str) -> Column:
         stream.close()
 
 
-def _decoded_stream(spark, log_dir, checkpoint_dir, files_per_batch, fallback_time):
-    raw = read_log_stream(spark, log_dir, files_per_batch)
-    decoded = balances.decode(raw, _first_start(spark, checkpoint_dir) if fallback_time is None else fallback_time)
-    accepted = keep_where(decoded, F.col("status") == "accepted",
-                          [*balances.TX_COLUMNS, "time_text"])
-    rejected = keep_where(decoded.withColumnRenamed("status", "reason"),
-                          F.col("reason").isin(*balances.REJECT_REASONS), ["seq", "value", "reason"])
-    return accepted, rejected
+def _decoded_transactions(spark: SparkSession, log: str | DataFrame, checkpoint_dir: str,
+                          files_per_batch: int | None, fallback_time: Column | None) -> DataFrame:
+    return balances.decode(_log_rows(spark, log, files_per_batch),
+                           _first_start(spark, checkpoint_dir) if fallback_time is None else fallback_time)
 
 
-def start_running_balances(spark: SparkSession, log_dir: str, out_dir: str, checkpoint_dir: str,
+def start_running_balances(spark: SparkSession, log: str | DataFrame, out_dir: str, checkpoint_dir: str,
                            files_per_batch: int | None = 1, sink_wrapper=None,
-                           fallback_time: Column | None = None) -> list[StreamingQuery]:
+                           fallback_time: Column | None = None, every: str | None = None,
+                           publish: Publish | None = None) -> list[StreamingQuery]:
     """One balance update per accepted transaction, from per-account state
     (count, balance, latest time, last applied ``seq``). Late transactions
-    always count (no watermark). Rejects go to a rejects log.
+    always count (no watermark). Rejects go to a rejects log. Published records
+    hold the balance as a JSON document.
 
     ``sink_wrapper`` optionally wraps the updates sink (for example to observe
     or interrupt batches)."""
-    accepted, rejected = _decoded_stream(spark, log_dir, checkpoint_dir, files_per_batch, fallback_time)
-    tx = accepted.select("seq", "name", "amount", F.unix_micros("time").alias("time_us"))
+    decoded = _decoded_transactions(spark, log, checkpoint_dir, files_per_batch, fallback_time)
+    tx = keep_where(decoded, F.col("status") == "accepted", balances.TX_COLUMNS).select(
+        "seq", "name", "amount", F.unix_micros("time").alias("time_us"))
     updates = tx.groupBy("name").applyInPandasWithState(
         st.balance_updates, st.BALANCE_UPDATES, st.BALANCE_STATE, "append",
         GroupStateTimeout.NoTimeout)
-    return [_with_rejects(updates, rejected, "running_balances", out_dir, checkpoint_dir,
-                          "updates", sink_wrapper=sink_wrapper)]
+    rejected = keep_where(decoded.withColumnRenamed("status", "reason"),
+                          F.col("reason").isin(*balances.REJECT_REASONS), REJECT_COLUMNS)
+    rows = updates.withColumn("_kind", F.lit("result")).unionByName(
+        rejected.withColumn("_kind", F.lit("reject")), allowMissingColumns=True)
+    document = balances.balance_document(F.col("count"), F.col("balance"), F.timestamp_micros("time_us"))
+    return [_start_split(rows, updates.columns, "running_balances", out_dir, checkpoint_dir, "updates", every,
+                         dedupe=False, publish=_keyed(publish, F.col("name"), document), sink_wrapper=sink_wrapper)]
 
 
 def read_running_balances(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -296,31 +318,28 @@ def compact_balances(spark: SparkSession, out_dir: str) -> int | None:
     return compact_batch_log(spark, f"{out_dir}/updates", *_BALANCES)
 
 
-def start_decoded_transactions(spark: SparkSession, log_dir: str, out_dir: str,
+def start_decoded_transactions(spark: SparkSession, log: str | DataFrame, out_dir: str,
                                checkpoint_dir: str, files_per_batch: int | None = 1,
-                               fallback_time=None) -> list[StreamingQuery]:
+                               fallback_time: Column | None = None, every: str | None = None
+                               ) -> list[StreamingQuery]:
     """Typed transactions (``transactions``) and a quarantine of rejected
     records with their reason (``rejects``), each record written once."""
-    raw = read_log_stream(spark, log_dir, files_per_batch)
-    decoded = balances.decode(raw, _first_start(spark, checkpoint_dir) if fallback_time is None else fallback_time)
-
-    typed = keep_where(decoded, F.col("status") == "accepted", balances.TX_COLUMNS)
-    rejected = keep_where(decoded.withColumnRenamed("status", "reason"),
-                          F.col("reason").isin(*balances.REJECT_REASONS), ["seq", "value", "reason"])
-    return [_with_rejects(typed, rejected, "decoded_transactions", out_dir, checkpoint_dir,
-                          "transactions", results_dedupe=True)]
+    decoded = _decoded_transactions(spark, log, checkpoint_dir, files_per_batch, fallback_time)
+    return [_start_split(_kinds(decoded, balances.REJECT_REASONS, balances.TX_COLUMNS), balances.TX_COLUMNS,
+                         "decoded_transactions", out_dir, checkpoint_dir, "transactions", every)]
 
 
-def start_export_transactions(spark: SparkSession, log_dir: str, out_dir: str,
+def start_export_transactions(spark: SparkSession, log: str | DataFrame, out_dir: str,
                               checkpoint_dir: str, files_per_batch: int | None = 1,
-                              fallback_time: Column | None = None) -> list[StreamingQuery]:
+                              fallback_time: Column | None = None, every: str | None = None,
+                              publish: Publish | None = None) -> list[StreamingQuery]:
     """Accepted transactions published as keyed JSON records (``seq``,
     ``key``, ``value``); bad records quarantined with a reason."""
-    accepted, rejected = _decoded_stream(spark, log_dir, checkpoint_dir, files_per_batch, fallback_time)
-    shown_time = F.when(F.col("time_ok"), instant_text(F.col("time"))).otherwise(
-        F.col("time_text"))
-    records = accepted.select(
-        "seq", F.col("name").alias("key"),
-        balances.transaction_document(F.col("name"), F.col("amount"), shown_time).alias("value"))
-    return [_with_rejects(records, rejected, "export_transactions", out_dir, checkpoint_dir,
-                          "records", results_dedupe=True)]
+    decoded = _decoded_transactions(spark, log, checkpoint_dir, files_per_batch, fallback_time)
+    rows = _kinds(decoded, balances.REJECT_REASONS, [*balances.TX_COLUMNS, "time_text"])
+    shown_time = F.when(F.col("time_ok"), instant_text(F.col("time"))).otherwise(F.col("time_text"))
+    document = balances.transaction_document(F.col("name"), F.col("amount"), shown_time)
+    records = rows.select("seq", F.col("name").alias("key"), "reason", "_kind", F.when(
+        F.col("_kind") == "result", document).otherwise(F.col("value")).alias("value"))
+    return [_start_split(records, ["seq", "key", "value"], "export_transactions", out_dir, checkpoint_dir, "records",
+                         every, publish=_keyed(publish, F.col("key"), F.col("value")))]

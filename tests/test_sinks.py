@@ -1,5 +1,5 @@
 """The exactly-once batch sink: readers see committed batches only, a rerun
-batch replaces its earlier write, and the high-water drops replays."""
+batch counts once, and the high-water drops replays."""
 
 from __future__ import annotations
 

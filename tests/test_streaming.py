@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kelp import streaming as s
 from kelp.plans import balances, upserts, votes, words
-from kelp.sources import read_batch_log, write_log_segments
+from kelp.sources import from_kafka_records, read_batch_log, write_log_segments
 from tests.conftest import assert_same_rows
 from tests.logs import make_log
 
@@ -183,3 +183,25 @@ def test_replayed_segment_changes_nothing(spark, scratch_dir):
     s.run_to_end(s.start_running_balances(spark, *tdirs))
     assert_same_rows(s.read_running_balances(spark, tdirs[1]).collect(),
                      balances.running_balances(tlog).collect())
+
+
+def test_running_stream_over_topic_records_publishes_keyed_records(spark, scratch_dir):
+    """A job takes any stream with the log's columns, runs until it is stopped,
+    and hands on what it has written."""
+    log = make_log(spark, TX)
+    # made-up rows shaped like Spark's Kafka source output
+    topic = log.select(F.col("key").cast("binary"), F.col("value").cast("binary"), F.lit("tx").alias("topic"),
+                       F.lit(0).alias("partition"), F.col("seq").alias("offset"), F.col("log_ts").alias("timestamp"))
+    topic.write.parquet(f"{scratch_dir}/topic")
+    records = spark.readStream.schema(topic.schema).parquet(f"{scratch_dir}/topic")
+    query, = s.start_export_transactions(
+        spark, from_kafka_records(records, seq=F.col("offset")), f"{scratch_dir}/out", f"{scratch_dir}/checkpoints",
+        every="1 second", publish=lambda rows: rows.write.mode("append").parquet(f"{scratch_dir}/published"))
+    query.processAllAvailable()
+    assert query.isActive
+    read = sum(p.numInputRows for p in query.recentProgress)
+    query.stop()
+    assert read == log.count()  # each record is read once, for results and rejects together
+    expected = balances.export_transactions(log).select("key", "value").collect()
+    assert_same_rows(spark.read.parquet(f"{scratch_dir}/published").collect(), expected)
+    assert read_batch_log(spark, f"{scratch_dir}/out/rejects").count() == 2
