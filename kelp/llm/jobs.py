@@ -33,9 +33,18 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def pack_tokens(docs: DataFrame) -> DataFrame:
+    """``docs`` packed into sequences of 512 to 8192 tokens."""
+    return packing.pack_documents(docs, measure=records.token_lengths(tokenizer_file()))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents packed into sequences of 512 to 8192 words."""
-    return packing.pack_documents(table(spark, tables_dir, "documents"))
+    """Documents packed into sequences of 512 to 8192 tokens."""
+    return pack_tokens(table(spark, tables_dir, "documents"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,8 +54,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents as token ids in binary files; one row per record read back from them."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    index = records.write_records(table(spark, tables_dir, "documents"), tokenizer, work_dir(spark, "token_records"), END_ID)
+    index = records.write_records(table(spark, tables_dir, "documents"), tokenizer_file(), work_dir(spark, "token_records"), END_ID)
     return index.select("doc_id", "start", "n_tokens", "ids_crc32", "file", "offset")
 
 

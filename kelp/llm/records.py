@@ -19,7 +19,7 @@ ascending order of doc_id, null first.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -146,6 +146,17 @@ def _encoder(tokenizer: str) -> Encoder:
     return _encoders[key]
 
 
+def token_lengths(tokenizer_file: str) -> Callable[[pa.Array], np.ndarray]:
+    """A function that counts the ids of each text and one end id."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        tokenizer = f.read()
+
+    def measure(texts: pa.Array) -> np.ndarray:
+        return np.array([len(ids) + 1 for ids in _encoder(tokenizer).encode(texts)], np.int64)
+
+    return measure
+
+
 def write_records(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, files: int | None = None) -> DataFrame:
     """Encode ``docs`` (doc_id, text) into ``path``/records and index them in ``path``/index.
 
