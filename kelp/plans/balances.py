@@ -48,15 +48,15 @@ def job_start() -> Column:
     return F.lit(now.replace(microsecond=now.microsecond // 1000 * 1000))
 
 
-def decode(log: DataFrame, fallback_time: Column | None = None) -> DataFrame:
+def decode(log: DataFrame, fallback_time: Column | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """Every record with its outcome: ``seq``, ``key``, ``log_ts``, ``value``,
     ``status``, ``name``, ``amount``, ``time``, ``time_ok``, ``time_text``,
-    ``time_is_text``, ``is_object``. Parses each payload once."""
+    ``time_is_text``, ``is_object``, and the log's columns ``extra``. Parses each payload once."""
     fallback = fallback_time if fallback_time is not None else job_start()
-    parsed = log.select("seq", "key", "log_ts", "value", parse_payload(F.col("value")).alias("_p"))
+    parsed = log.select("seq", "key", "log_ts", "value", *extra, parse_payload(F.col("value")).alias("_p"))
     cols = payload_columns(F.col("value"), F.col("_p"), fallback)
     is_object = F.col("_p").isNotNull()
-    return parsed.select("seq", "key", "log_ts", "value", is_object.alias("is_object"),
+    return parsed.select("seq", "key", "log_ts", "value", *extra, is_object.alias("is_object"),
                          *[c.alias(n) for n, c in cols.items()])
 
 

@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,14 +74,14 @@ def _is_committed(spark: SparkSession, out_dir: str, batch_id: int) -> bool:
     return fs.exists(path)
 
 
-def _read_marker(spark: SparkSession, out_dir: str, batch_id: int) -> int | None:
+def _read_marker(spark: SparkSession, out_dir: str, batch_id: int) -> dict[str, int]:
     fs, path = hadoop_fs(spark, f"{out_dir}/{_COMMITS}/{batch_id}")
     stream = fs.open(path)
     try:
         text = stream.readUTF()
     finally:
         stream.close()
-    return int(text) if text else None
+    return json.loads(text)
 
 
 class BatchLogSink:
@@ -90,10 +91,12 @@ class BatchLogSink:
     ``seq_high_water`` the sink also drops records whose ``seq`` is at or below
     the greatest ``seq`` written by an earlier batch, and repeated copies
     within a batch, which makes a replayed delivery add nothing when the
-    source delivers the log in ``seq`` order.
+    source delivers the log in ``seq`` order. For a log of several partitions, name
+    their column in ``partition_col`` and the offset in ``seq_col``: then the greatest
+    offset of each partition counts, as only these arrive in order.
 
     A batch's commit marker is written after its data and holds the greatest
-    ``seq`` written so far; readers only see batches that have one. A committed
+    ``seq`` written so far, by partition if there are several; readers only see batches that have one. A committed
     batch is never written again, so readers never see half of it. Batch ids
     ascend by one, as Spark gives them, and a folder belongs to one checkpoint.
 
@@ -103,11 +106,13 @@ class BatchLogSink:
     """
 
     def __init__(self, out_dir: str, transform=None, seq_high_water: bool = False,
-                 seq_col: str = "seq", publish: Callable[[DataFrame], None] | None = None):
+                 seq_col: str = "seq", publish: Callable[[DataFrame], None] | None = None,
+                 partition_col: str | None = None):
         self.out_dir = out_dir.rstrip("/")
         self.transform = transform
         self.seq_high_water = seq_high_water
         self.seq_col = seq_col
+        self.partition_col = partition_col
         self.publish = publish
 
     def batch_dir(self, batch_id: int) -> str:
@@ -119,31 +124,34 @@ class BatchLogSink:
             df.write.format("noop").mode("overwrite").save()  # the query's state must still see the batch
             return
         out = self.transform(df, batch_id) if self.transform else df
-        previous = None
+        previous: dict[str, int] = {}
         if self.seq_high_water:
             if _is_committed(spark, self.out_dir, batch_id - 1):
                 previous = _read_marker(spark, self.out_dir, batch_id - 1)
-            if previous is not None:
-                out = out.where(F.col(self.seq_col) > F.lit(previous))
+            if previous:
+                known = F.create_map(*(F.lit(x) for item in previous.items() for x in item))
+                out = out.where(F.coalesce(F.col(self.seq_col) > F.try_element_at(known, self._partition()), F.lit(True)))
             out = out.distinct()
         path = self.batch_dir(batch_id)
         out.write.mode("overwrite").parquet(path)
-        high = None
+        high = previous
         if self.seq_high_water:
-            own = spark.read.parquet(path).agg(F.max(self.seq_col)).first()[0]
-            known = [v for v in (own, previous) if v is not None]
-            high = max(known) if known else None
+            own = spark.read.parquet(path).groupBy(self._partition()).agg(F.max(self.seq_col)).collect()
+            high = previous | {part: seq for part, seq in own if seq is not None}
         if self.publish:
             self.publish(spark.read.parquet(path))
         self._commit(spark, batch_id, high)
 
     __call__ = write
 
-    def _commit(self, spark: SparkSession, batch_id: int, high: int | None) -> None:
+    def _partition(self) -> Column:
+        return F.col(self.partition_col).cast("string") if self.partition_col else F.lit("")
+
+    def _commit(self, spark: SparkSession, batch_id: int, high: dict[str, int]) -> None:
         fs, marker = hadoop_fs(spark, f"{self.out_dir}/{_COMMITS}/{batch_id}")
         stream = fs.create(marker, True)
         try:
-            stream.writeUTF("" if high is None else str(high))
+            stream.writeUTF(json.dumps(high))
         finally:
             stream.close()
 

@@ -1,8 +1,8 @@
 """Streaming jobs over keyed logs, each restartable from its checkpoint.
 
 ``log`` is a folder of log segments, read oldest first, or any streaming
-DataFrame with the log's columns that delivers records in ``seq`` order, such as
-a Kafka topic of one partition. A job keeps its state in the checkpoint folder it
+DataFrame with the log's columns that delivers each partition's records in the
+order of their offsets, such as a Kafka topic. A job keeps its state in the checkpoint folder it
 is given, and writes through :class:`kelp.sources.BatchLogSink`, so a batch that
 is run again after a failure counts once. Tables are read back with the
 ``read_*`` functions: the current state per key is the latest row per key across
@@ -34,6 +34,7 @@ from kelp.streaming import state as st
 
 Publish = Callable[[DataFrame], None]
 REJECT_COLUMNS = ["seq", "value", "reason"]
+POSITION = ("log_partition", "log_offset")
 VOTE_REJECTS = ("null_value", "missing_field")
 
 
@@ -56,14 +57,20 @@ def _keyed(publish: Publish | None, key: Column, value: Column) -> Publish | Non
     return publish and (lambda rows: publish(rows.select(*keyed_record(key, value))))
 
 
+def _once(folder: str, publish: Publish | None = None) -> BatchLogSink:
+    """A sink that drops repeated deliveries by their POSITION, which it also writes."""
+    return BatchLogSink(folder, seq_high_water=True, partition_col=POSITION[0], seq_col=POSITION[1], publish=publish)
+
+
 def _start_split(rows: DataFrame, columns: list[str], name: str, out_dir: str, checkpoint_dir: str,
                  folder: str, every: str | None, dedupe: bool = True, publish: Publish | None = None,
                  sink_wrapper=None) -> StreamingQuery:
     """One append-mode query writing to two folders of ``out_dir``: the rows whose
     ``_kind`` is "result" (their ``columns``) and those whose ``_kind`` is "reject"."""
     sink = SplitSink("_kind", {
-        "result": (columns, BatchLogSink(f"{out_dir}/{folder}", seq_high_water=dedupe, publish=publish)),
-        "reject": (REJECT_COLUMNS, BatchLogSink(f"{out_dir}/rejects", seq_high_water=True)),
+        "result": ([*columns, *POSITION], _once(f"{out_dir}/{folder}", publish)) if dedupe else (
+            columns, BatchLogSink(f"{out_dir}/{folder}", publish=publish)),
+        "reject": ([*REJECT_COLUMNS, *POSITION], _once(f"{out_dir}/rejects")),
     })
     return _start(rows, name, sink_wrapper(sink) if sink_wrapper else sink, checkpoint_dir, every=every)
 
@@ -73,7 +80,7 @@ def _kinds(decoded: DataFrame, reasons: tuple[str, ...], columns: list[str]) ->
     status = F.col("status")
     kind = F.when(status == "accepted", "result").when(status.isin(*reasons), "reject")
     return keep_where(decoded.withColumns({"_kind": kind, "reason": status}), F.col("_kind").isNotNull(),
-                      list(dict.fromkeys([*columns, *REJECT_COLUMNS, "_kind"])))
+                      list(dict.fromkeys([*columns, *REJECT_COLUMNS, *POSITION, "_kind"])))
 
 
 def read_state(spark: SparkSession, checkpoint_dir: str, query: str) -> DataFrame:
@@ -112,11 +119,11 @@ def start_word_count(spark: SparkSession, log: str | DataFrame, out_dir: str, ch
         .groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     )
     rejects = lines.where(F.col("value").isNull()).select(
-        "seq", "value", F.lit("null_value").alias("reason"))
+        "seq", "value", F.lit("null_value").alias("reason"), *POSITION)
     return [
         _start(counts, "word_count", BatchLogSink(f"{out_dir}/counts", publish=_keyed(
             publish, F.col("word"), long_to_bytes(F.col("count")))), checkpoint_dir, "update", every),
-        _start(rejects, "word_count_rejects", BatchLogSink(f"{out_dir}/rejects", seq_high_water=True),
+        _start(rejects, "word_count_rejects", _once(f"{out_dir}/rejects"),
                checkpoint_dir, every=every),
     ]
 
@@ -145,7 +152,7 @@ def compact_word_counts(spark: SparkSession, out_dir: str) -> int | None:
 # --------------------------------------------------------------------- votes
 
 def _decoded_votes(spark: SparkSession, log: str | DataFrame, files_per_batch: int | None) -> DataFrame:
-    return votes.decode_votes(_log_rows(spark, log, files_per_batch).select("seq", "value"))
+    return votes.decode_votes(_log_rows(spark, log, files_per_batch).select("seq", "value", *POSITION))
 
 
 def start_vote_log(spark: SparkSession, log: str | DataFrame, out_dir: str, checkpoint_dir: str,
@@ -178,14 +185,14 @@ def start_favorite_color_counts(spark: SparkSession, log: str | DataFrame, out_d
     publishes the touched colors' counts (0 included). Rejects go to a
     rejects log. Published records hold the count as 8 bytes."""
     decoded = _decoded_votes(spark, log, files_per_batch)
-    rejected = decoded.where(F.col("status").isin(*VOTE_REJECTS)).select("seq", "value", F.col("status").alias("reason"))
+    rejected = decoded.where(F.col("status").isin(*VOTE_REJECTS)).select("seq", "value", F.col("status").alias("reason"), *POSITION)
     counts = _group_counts(decoded.where(F.col("status") == "accepted").select("seq", F.col("user").alias("key"),
                                            F.col("color").alias("grp")))
     return [
         _start(counts, "favorite_color_counts", BatchLogSink(f"{out_dir}/counts", publish=_keyed(
             publish, F.col("color"), long_to_bytes(F.col("count")))), checkpoint_dir, "update", every),
         _start(rejected, "favorite_color_rejects",
-               BatchLogSink(f"{out_dir}/rejects", seq_high_water=True), checkpoint_dir, every=every),
+               _once(f"{out_dir}/rejects"), checkpoint_dir, every=every),
     ]
 
 
@@ -267,7 +274,7 @@ def _first_start(spark: SparkSession, checkpoint_dir: str) -> Column:
 def _decoded_transactions(spark: SparkSession, log: str | DataFrame, checkpoint_dir: str,
                           files_per_batch: int | None, fallback_time: Column | None) -> DataFrame:
     return balances.decode(_log_rows(spark, log, files_per_batch),
-                           _first_start(spark, checkpoint_dir) if fallback_time is None else fallback_time)
+                           _first_start(spark, checkpoint_dir) if fallback_time is None else fallback_time, POSITION)
 
 
 def start_running_balances(spark: SparkSession, log: str | DataFrame, out_dir: str, checkpoint_dir: str,
@@ -275,20 +282,20 @@ def start_running_balances(spark: SparkSession, log: str | DataFrame, out_dir: s
                            fallback_time: Column | None = None, every: str | None = None,
                            publish: Publish | None = None) -> list[StreamingQuery]:
     """One balance update per accepted transaction, from per-account state
-    (count, balance, latest time, last applied ``seq``). Late transactions
+    (count, balance, latest time, last applied offsets). Late transactions
     always count (no watermark). Rejects go to a rejects log. Published records
     hold the balance as a JSON document.
 
     ``sink_wrapper`` optionally wraps the updates sink (for example to observe
     or interrupt batches)."""
     decoded = _decoded_transactions(spark, log, checkpoint_dir, files_per_batch, fallback_time)
-    tx = keep_where(decoded, F.col("status") == "accepted", balances.TX_COLUMNS).select(
-        "seq", "name", "amount", F.unix_micros("time").alias("time_us"))
+    tx = keep_where(decoded, F.col("status") == "accepted", [*balances.TX_COLUMNS, *POSITION]).select(
+        "seq", *POSITION, "name", "amount", F.unix_micros("time").alias("time_us"))
     updates = tx.groupBy("name").applyInPandasWithState(
         st.balance_updates, st.BALANCE_UPDATES, st.BALANCE_STATE, "append",
         GroupStateTimeout.NoTimeout)
     rejected = keep_where(decoded.withColumnRenamed("status", "reason"),
-                          F.col("reason").isin(*balances.REJECT_REASONS), REJECT_COLUMNS)
+                          F.col("reason").isin(*balances.REJECT_REASONS), [*REJECT_COLUMNS, *POSITION])
     rows = updates.withColumn("_kind", F.lit("result")).unionByName(
         rejected.withColumn("_kind", F.lit("reject")), allowMissingColumns=True)
     document = balances.balance_document(F.col("count"), F.col("balance"), F.timestamp_micros("time_us"))
@@ -303,7 +310,7 @@ def read_running_balances(spark: SparkSession, out_dir: str) -> DataFrame:
                       F.timestamp_micros("time_us").alias("time"))
 
 
-_BALANCES = (st.BALANCE_UPDATES.replace("long", "BIGINT"), ["name"], ["seq"])
+_BALANCES = (st.BALANCE_UPDATES.replace("long", "BIGINT"), ["name"], ["count"])
 
 
 def read_current_balances(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -339,7 +346,7 @@ def start_export_transactions(spark: SparkSession, log: str | DataFrame, out_dir
     rows = _kinds(decoded, balances.REJECT_REASONS, [*balances.TX_COLUMNS, "time_text"])
     shown_time = F.when(F.col("time_ok"), instant_text(F.col("time"))).otherwise(F.col("time_text"))
     document = balances.transaction_document(F.col("name"), F.col("amount"), shown_time)
-    records = rows.select("seq", F.col("name").alias("key"), "reason", "_kind", F.when(
+    records = rows.select("seq", *POSITION, F.col("name").alias("key"), "reason", "_kind", F.when(
         F.col("_kind") == "result", document).otherwise(F.col("value")).alias("value"))
     return [_start_split(records, ["seq", "key", "value"], "export_transactions", out_dir, checkpoint_dir, "records",
                          every, publish=_keyed(publish, F.col("key"), F.col("value")))]

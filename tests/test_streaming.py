@@ -64,6 +64,22 @@ def test_stream_upserts(spark, scratch_dir):
                      upserts.latest_by_key(log).collect())
 
 
+def test_partitions_that_advance_unevenly_lose_nothing(spark, scratch_dir):
+    """The first batch has the whole of partition 0, the second all of partition 1 and a repeat."""
+    log_dir, out, cp = _dirs(scratch_dir)
+    rows = [(k, k % 2, k // 2, "Ann,red", '{"name":"Ann","amount":1,"time":"2020-01-01T00:00:00Z"}') for k in range(8)]
+    log = spark.createDataFrame(rows, "seq long, log_partition int, log_offset long, vote string, tx string").withColumn(
+        "log_ts", F.timestamp_seconds(F.lit(0))).withColumn("key", F.lit("Ann"))
+    for part in (log.where("log_partition = 0"), log.where("log_partition = 1 or seq = 6")):
+        for kind in ("vote", "tx"):
+            part.select("seq", "log_partition", "log_offset", "log_ts", "key", F.col(kind).alias("value")).coalesce(1).write.mode(
+                "append").parquet(f"{log_dir}/{kind}")
+        s.run_to_end(s.start_vote_log(spark, f"{log_dir}/vote", f"{out}/v", f"{cp}/v"))
+        s.run_to_end(s.start_running_balances(spark, f"{log_dir}/tx", f"{out}/b", f"{cp}/b"))
+    assert sorted(r.seq for r in s.read_vote_log(spark, f"{out}/v").collect()) == list(range(8))
+    assert [(r["count"], r.balance) for r in s.read_current_balances(spark, f"{out}/b").collect()] == [(8, 8.0)]
+
+
 TX = [
     '{"name":"Ann","amount":0.1,"time":"2020-01-01T00:00:10Z"}',
     '{"name":"Ann","amount":0.2,"time":"2020-01-01T00:00:05Z"}',
