@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kelp.llm import (
     decontaminate,
@@ -18,10 +19,12 @@ from kelp.llm import (
     minhash,
     packing,
     personal_data,
+    pieces,
     quality,
     records,
     toxicity,
     vectors,
+    whitening,
 )
 from kelp.session import work_dir
 from kelp.sources import table_path
@@ -91,3 +94,18 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document holds personal data."""
     return personal_data.personal_data(table(spark, tables_dir, "documents"))
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many SentencePiece ids each document has, and hashes of the ids and of the text they decode to."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    decoded = pieces.decode_pieces(pieces.encode_pieces(table(spark, tables_dir, "documents"), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 32 leading whitened components of each embedding."""
+    return whitening.whitened_components(table(spark, tables_dir, "embeddings"))
