@@ -100,7 +100,7 @@ def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many SentencePiece ids each document has, and hashes of the ids and of the text they decode to."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         model = f.read()
-    decoded = pieces.decode_pieces(pieces.encode_pieces(table(spark, tables_dir, "documents"), model), model)
+    decoded = pieces.encode_pieces(table(spark, tables_dir, "documents"), model, decoded=True)
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))

@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import chain, groupby
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +28,8 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from kelp.llm.words import slices
 
 SPACE = "▁"  # stands for a space in pieces
-KNOWN_WORDS = 400_000  # kept by each Python worker; beyond it, words are encoded anew
-KNOWN_PAIRS = 2_000_000
+KNOWN_WORDS = 200_000  # kept by each Python worker; beyond it, words are encoded anew
+KNOWN_PAIRS = 500_000
 
 _WORDS = re.compile(f"{SPACE}({SPACE}*[^{SPACE}]+|{SPACE}*$)")
 _encoders: dict[int, PieceEncoder] = {}
@@ -135,30 +137,40 @@ def _encoder(model: bytes) -> PieceEncoder:
     return _encoders[key]
 
 
-def encode_pieces(docs: DataFrame, model: bytes, end: bool = True) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, end: bool = True, decoded: bool = False) -> DataFrame:
     """(doc_id, ids) for each row of ``docs`` (doc_id, text).
 
-    ``model`` is the content of a model file. ``end`` adds the model's end id. A
-    null text counts as empty. Repeated rows stay, other columns are left out.
+    ``model`` is the content of a model file. ``end`` adds the model's end id, and
+    ``decoded`` a column ``text`` with what the library decodes the ids to. A null
+    text counts as empty. Repeated rows stay, other columns are left out.
     """
     last = [SentencePieceProcessor(model_proto=model).eos_id()] if end else []
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model)
+        encoder, library = _encoder(model), SentencePieceProcessor(model_proto=model)
         for batch in slices(batches):
-            ids = [encoder.encode(text or "") + last for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+            every, ends, texts = array("i"), [0], []
+            for text in batch.column("text"):
+                ids = encoder.encode(text.as_py() or "") + last
+                every.extend(ids)
+                ends.append(len(every))
+                if decoded:
+                    texts.append(library.decode(ids))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(every, np.int32)))
+            columns = {"doc_id": batch.column("doc_id"), "ids": lists} | ({"text": pa.array(texts, pa.string())} if decoded else {})
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(encode, "doc_id bigint, ids array<int>")
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
+        encode, "doc_id bigint, ids array<int>" + (", text string" if decoded else ""))
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
-    """(doc_id, ids, text) for each row of ``encoded`` (doc_id, ids), by the library. Null ids give an empty text."""
+    """(doc_id, text) for each row of ``encoded`` (doc_id, ids), by the library. Null ids give an empty text."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = SentencePieceProcessor(model_proto=model)
         for batch in batches:
             text = [library.decode(ids or []) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(text, pa.string())], ["doc_id", "ids", "text"])
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "text": pa.array(text, pa.string())})
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids array<int>, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, text string")

@@ -41,7 +41,9 @@ def test_tables(spark, model):
     library = SentencePieceProcessor(model_proto=model)
     rows = [(1, "some text  here ", 7), (1, "some text  here ", 7), (2, None, 7), (None, "", 7), (3, "日本🦊\n" * 2000, 7)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, ids int")
-    got = pieces.decode_pieces(pieces.encode_pieces(docs, model), model).collect()
+    got = pieces.encode_pieces(docs, model, decoded=True).collect()
+    again = pieces.decode_pieces(pieces.encode_pieces(docs, model), model).collect()
+    assert sorted(((r.doc_id, r.text) for r in got), key=repr) == sorted(map(tuple, again), key=repr)
     want = [(i, [*library.encode(text or ""), 2]) for i, text, _ in rows]
     assert sorted(((r.doc_id, r.ids, r.text) for r in got), key=repr) == sorted(((i, ids, library.decode(ids)) for i, ids in want), key=repr)
     assert pieces.decode_pieces(pieces.encode_pieces(docs.where("false"), model), model).collect() == []
