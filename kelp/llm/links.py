@@ -48,31 +48,6 @@ def whole_keys(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Ta
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def close_pairs(key: np.ndarray, near: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """(row, root) of the rows that ``near`` pairs of rows with equal keys connect.
-    ``key`` must be sorted; ``near`` tests arrays of row numbers."""
-    left, right, distance = [], [], 1
-    while len(i := np.flatnonzero(key[distance:] == key[:-distance])):
-        i = i[near(i, i + distance)]
-        left.append(i)
-        right.append(i + distance)
-        distance += 1
-    root = np.arange(len(key))
-    if left:
-        i, j = np.concatenate(left), np.concatenate(right)
-        while len(i):
-            low = np.minimum(root[i], root[j])
-            np.minimum.at(root, root[i], low)
-            np.minimum.at(root, root[j], low)
-            root = root[root]
-            open_ = root[i] != root[j]
-            i, j = i[open_], j[open_]
-        while (root != root[root]).any():
-            root = root[root]
-    row = np.flatnonzero(root != np.arange(len(root)))
-    return row, root[row]
-
-
 def spanning_links(priority: np.ndarray, side: np.ndarray | None, similar: Callable[[int, int], bool]) -> list[tuple[int, int]]:
     """Verified links that connect all that similar pairs connect.
 
