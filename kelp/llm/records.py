@@ -41,12 +41,13 @@ class Encoder:
 
     Byte-level tokenizers split a text before each word, so a text's ids are
     those of its words, each with the white space before it. A text with two
-    white spaces in a row or at its end is encoded as a whole.
+    white spaces in a row or at its end is encoded as a whole, and so is one that
+    holds the string of a special token.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.space = mix(_byte_values("exact") + np.arange(256, dtype=np.uint64))  # of the byte before a word
         self.forget()
@@ -92,10 +93,20 @@ class Encoder:
         ids = self.ids[np.arange(end[-1] if len(end) else 0) + np.repeat(self.at[place][back] - (end - size), size)]
         total = np.append(0, end)[words.first]
         out = [ids[i:j] for i, j in zip(total[:-1], total[1:])]
-        for i in self._whole(at, data, words):
+        for i in np.union1d(self._whole(at, data, words), self._special(at, data)).astype(np.int64):
             out[i] = np.array(self.tokenizer.encode(texts[int(i)].as_py() or "", add_special_tokens=False).ids, self.kind)
         return out
 
+    def _special(self, at: np.ndarray, data: np.ndarray) -> list[int]:
+        """Texts that hold the string of an added token."""
+        raw, found = data.tobytes(), []
+        for token in self.added:
+            place = raw.find(token)
+            while place >= 0:
+                found.append(int(np.searchsorted(at, place, "right")) - 1)
+                place = raw.find(token, place + 1)
+        return found
+
     @staticmethod
     def _whole(at: np.ndarray, data: np.ndarray, words) -> np.ndarray:
         """Texts that can't be put together from words."""
