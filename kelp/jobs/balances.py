@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelp.jobs.common import BANK_TRANSACTIONS, log, middle_seq, output_dir
-from kelp.plans import balances
+from kelp.plans import activity, balances
 
 
 def _tx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,3 +162,10 @@ def incremental_balance_merge(spark: SparkSession, balances_dir: str, tables_dir
     spark.createDataFrame([(top, fallback_ms)], "merged_seq BIGINT, fallback_ms BIGINT").write.parquet(
         f"{out_dir}/merged_seq")
     return spark.read.parquet(f"{out_dir}/balances")
+
+
+def recent_account_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every transaction with a valid time, how many the account made in the 24
+    hours before and how much they moved, to check spending limits."""
+    transactions = balances.decode_transactions(_tx(spark, tables_dir), F.lit(None).cast("timestamp"))
+    return activity.recent_activity(transactions.where("time_ok"))

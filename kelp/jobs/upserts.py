@@ -31,3 +31,8 @@ def compact_upsert_log(spark: SparkSession, tables_dir: str,
 def deleted_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`kelp.plans.upserts.deleted_users` over the ``color_upserts`` log of ``tables_dir``."""
     return upserts.deleted_users(log(spark, tables_dir, COLOR_UPSERTS))
+
+
+def user_color_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which color each user had, from when until when."""
+    return upserts.user_color_history(log(spark, tables_dir, COLOR_UPSERTS))

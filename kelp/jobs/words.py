@@ -80,3 +80,8 @@ def approx_top_words(spark: SparkSession, tables_dir: str, share: float = 0.001,
                      error: float = 0.0001) -> DataFrame:
     """Run :func:`kelp.plans.words.approx_top_words` over the ``text_lines`` log of ``tables_dir``."""
     return words.approx_top_words(log(spark, tables_dir, TEXT_LINES), share, error)
+
+
+def next_words(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The words that most often follow each word, for search suggestions."""
+    return words.next_words(log(spark, tables_dir, TEXT_LINES), k)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kelp.operators.scan import _bucket_of
 
-RANGE_WIDTH = 1 << 25  # seq values, with gaps between records
+RANGE_WIDTH = 1 << 22  # seq values, and so at most as many records in one array
 
 
 def keyed_fold(

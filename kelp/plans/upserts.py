@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kelp.operators import compact, count_current, current_table, last_non_null
+from kelp.operators import Running, compact, count_current, current_table, keyed_running, last_non_null
 
 
 def latest_by_key(log: DataFrame) -> DataFrame:
@@ -50,6 +50,24 @@ def deleted_users(log: DataFrame) -> DataFrame:
     )
 
 
+def user_color_history(log: DataFrame) -> DataFrame:
+    """``user``, ``color``, ``from_seq``, ``to_seq``, ``from_ts``, ``to_ts``: each
+    unbroken run of records that set the same color, until the user's next record
+    with another color or a delete (null if there is none). A color set again after
+    a delete starts a new row.
+
+    A record's predecessor is found within its range of the log or carried over from
+    earlier ranges, and so is the next change, so a busy user is spread over tasks."""
+    rows = log.select("seq", "key", "value", "log_ts").withColumn("_state", F.struct(F.col("value").isNull(), F.coalesce("value", F.lit(""))))
+    rows = keyed_running(rows, ["key"], ["seq"], {"_before": Running("prev", "_state")}, distinct_rows=True)
+    changes = rows.where(F.col("_before").isNull() | (F.col("_before") != F.col("_state"))).select(
+        "key", "value", "seq", "log_ts", (-F.col("seq")).alias("_back"), F.struct("seq", "log_ts").alias("_at"))
+    ended = keyed_running(changes, ["key"], ["_back"], {"_next": Running("prev", "_at")})
+    return ended.where(F.col("value").isNotNull()).select(
+        F.col("key").alias("user"), F.col("value").alias("color"), F.col("seq").alias("from_seq"), F.col("_next.seq").alias("to_seq"),
+        F.col("log_ts").alias("from_ts"), F.col("_next.log_ts").alias("to_ts"))
+
+
 # DuckDB statements of what the jobs above return (used by the tests).
 
 _UPSERTS = """
@@ -84,3 +102,17 @@ SELECT l.key AS "user", l.seq AS deleted_seq,
         WHERE u.key = l.key AND u.value IS NOT NULL) AS last_color
 FROM latest l WHERE l.value IS NULL
 """
+
+
+USER_COLOR_HISTORY_SQL = """
+WITH records AS (
+  SELECT DISTINCT seq, key, value, log_ts FROM color_upserts WHERE key IS NOT NULL
+), changes AS (
+  SELECT * FROM records WINDOW per_key AS (PARTITION BY key ORDER BY seq)
+  QUALIFY row_number() OVER per_key = 1 OR value IS DISTINCT FROM lag(value) OVER per_key
+), ended AS (
+  SELECT *, lead(seq) OVER per_key AS to_seq, lead(log_ts) OVER per_key AS to_ts FROM changes WINDOW per_key AS (PARTITION BY key ORDER BY seq)
+)
+SELECT key AS "user", value AS color, seq AS from_seq, to_seq, log_ts AS from_ts, to_ts
+FROM ended WHERE value IS NOT NULL
+"""

@@ -99,6 +99,27 @@ def top_words_by_day(log: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("day", "rank", "word", "count")
 
 
+def next_words(log: DataFrame, k: int = 3, parts: int = 64) -> DataFrame:
+    """The ``k`` words that most often come right after each word in a line, ties by
+    the next word: ``word``, ``rank``, ``next_word``, ``count`` and ``share`` of all
+    pairs that the word starts.
+
+    Followers are ranked in ``parts`` shares of each word first, and only the best of
+    each share are ranked together, so those of a very frequent word never meet in one task."""
+    pairs = log.select(tokens(F.col("value")).alias("t")).where(F.size("t") > 1).select(
+        F.explode(F.expr("transform(sequence(0, size(t) - 2), i -> struct(t[i] as word, t[i + 1] as next_word))")).alias("p"))
+    counts = pairs.groupBy("p.word", "p.next_word").agg(F.count(F.lit(1)).alias("count"))
+    counts = counts.withColumn("_part", F.pmod(F.hash("next_word"), F.lit(parts)))
+    order = [F.col("count").desc(), F.col("next_word").asc()]
+    shares = Window.partitionBy("word", "_part")
+    best = counts.select("*", F.row_number().over(shares.orderBy(*order)).alias("_place"), F.sum("count").over(shares).alias("_pairs"))
+    total = F.sum(F.when(F.col("_place") == 1, F.col("_pairs"))).over(Window.partitionBy("word"))
+    ranked = best.where(F.col("_place") <= k).select(
+        "word", F.row_number().over(Window.partitionBy("word").orderBy(*order)).cast("int").alias("rank"),
+        "next_word", "count", (F.col("count") / total).alias("share"))
+    return ranked.where(F.col("rank") <= k)
+
+
 def distinct_word_count(log: DataFrame) -> DataFrame:
     """One row: distinct ``words``, all ``tokens``, ``lines`` with a value."""
     per_word = word_count(log).select(
@@ -221,3 +242,17 @@ LOWER_CASE_TEXT_SQL = f"SELECT seq, {fold_sql('value')} AS value FROM text_lines
 REJECTED_LINES_SQL = (
     "SELECT seq, value, 'null_value' AS reason FROM text_lines WHERE value IS NULL"
 )
+
+
+NEXT_WORDS_SQL = (
+    _TOKENS
+    + """, pairs AS (
+  SELECT word, lead(word) OVER (PARTITION BY seq ORDER BY pos) AS next_word FROM toks
+), counts AS (
+  SELECT word, next_word, CAST(count(*) AS BIGINT) AS count FROM pairs WHERE next_word IS NOT NULL GROUP BY ALL
+)
+SELECT word, CAST(row_number() OVER (PARTITION BY word ORDER BY count DESC, next_word) AS INTEGER) AS rank, next_word, count,
+       count / sum(count) OVER (PARTITION BY word) AS share
+FROM counts QUALIFY rank <= 3
+"""
+)

@@ -1,5 +1,6 @@
 """Streaming forms of the jobs: stateful, restartable, exactly-once output."""
 
+from kelp.streaming.landing import read_landed, start_landing
 from kelp.streaming.jobs import (
     compact_balances,
     compact_color_counts,
@@ -31,6 +32,7 @@ __all__ = [
     "compact_word_counts",
     "read_color_counts",
     "read_current_balances",
+    "read_landed",
     "read_latest_values",
     "read_running_balances",
     "read_state",
@@ -41,6 +43,7 @@ __all__ = [
     "start_decoded_transactions",
     "start_export_transactions",
     "start_favorite_color_counts",
+    "start_landing",
     "start_latest_values",
     "start_running_balances",
     "start_upsert_color_counts",

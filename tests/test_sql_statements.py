@@ -44,6 +44,8 @@ CASES = {
     "latest_by_key": (upserts.latest_by_key, upsert_sql.LATEST_BY_KEY_SQL),
     "upsert_color_counts": (upserts.upsert_color_counts, upsert_sql.UPSERT_COLOR_COUNTS_SQL),
     "compact_upsert_log": (upserts.compact_upsert_log, upsert_sql.COMPACT_UPSERT_LOG_SQL),
+    "next_words": (words.next_words, word_sql.NEXT_WORDS_SQL),
+    "user_color_history": (upserts.user_color_history, upsert_sql.USER_COLOR_HISTORY_SQL),
     "deleted_users": (upserts.deleted_users, upsert_sql.DELETED_USERS_SQL),
     "duplicate_deliveries": (quality.duplicate_deliveries, quality_sql.DUPLICATE_DELIVERIES_SQL),
     "rejected_transactions": (balances.rejected_transactions, balance_sql.REJECTED_TRANSACTIONS_SQL),
