@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelp.jobs.common import BANK_TRANSACTIONS, log, middle_seq, output_dir
-from kelp.plans import activity, balances
+from kelp.plans import activity, balances, exact
 
 
 def _tx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,3 +169,8 @@ def recent_account_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     hours before and how much they moved, to check spending limits."""
     transactions = balances.decode_transactions(_tx(spark, tables_dir), F.lit(None).cast("timestamp"))
     return activity.recent_activity(transactions.where("time_ok"))
+
+
+def exact_account_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's number of transactions and balance, equal to the last bit in every run."""
+    return exact.exact_balances(exact.exact_parts(decode_transactions(spark, tables_dir)))
