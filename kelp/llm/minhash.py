@@ -136,7 +136,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of near duplicates, all columns as they were."""
-    kept = near_duplicates(docs).where("kept").select(F.col("row").alias("_row")).distinct()
-    key = F.xxhash64(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")))
-    return docs.withColumn("_row", key).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    """``docs`` with one row of each group of near duplicates, all columns as they were.
+
+    Documents without words stay, and so does one of several rows with the same id
+    and text. An empty table stays empty."""
+    kept = near_duplicates(docs).where("kept").select("row").distinct()
+    key = F.xxhash64(F.col("doc.doc_id").cast("bigint"), F.coalesce("doc.text", F.lit("")))
+    rows = docs.select(F.struct("*").alias("doc")).select(key.alias("row"), "doc")  # the document's columns may have any names
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")

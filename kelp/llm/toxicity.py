@@ -129,7 +129,7 @@ class ToxicityModel:
     cost: np.ndarray
     bucket: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))  # ascending
     weight: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    curve: np.ndarray = field(default_factory=lambda: np.zeros(3))  # of the logistic function
+    curve: np.ndarray = field(default_factory=lambda: np.array([0.0, 0.0, -4.6]))  # of the logistic function; 0.01 until fitted
     _read: dict = field(default_factory=dict)
     _table: np.ndarray | None = None
 
@@ -245,7 +245,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.5)
     ``score`` is the probability of toxicity label 1, from the whole text
     alone; ``predicted`` is 1 from ``threshold`` on, and ``held_out`` marks the
     ids that are never learned from. Null texts are scored as empty ones.
-    Without any label each score is 0.5. Repeated rows get equal scores, and
+    Without any label each score is 0.01, so nothing is flagged. Repeated rows get equal scores, and
     other columns are ignored.
     """
     model = fit_toxicity(docs, labels)
