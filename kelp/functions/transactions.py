@@ -43,6 +43,15 @@ def parse_payload(value: Column) -> Column:
     return F.when((F.size(parsed) == 1) & value.rlike(r"\}\s*$"), F.get(parsed, 0))
 
 
+def _spelled(value: Column, name: Column) -> Column:
+    """A decimal ``name`` as the payload spells it: the last number of that size given as a name.
+
+    The parser would turn 1.50 into 1.5. Inside texts the quotes around a field are escaped, so they don't match."""
+    numbers = F.regexp_extract_all(value, F.lit(r'"name"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(numbers, lambda x: x.try_cast("double") == F.try_variant_get(name, "$", "double"))
+    return F.try_element_at(same, F.lit(-1))
+
+
 def payload_columns(value: Column, parsed: Column, fallback_time: Column) -> dict[str, Column]:
     """Typed columns and the outcome of a payload parsed by :func:`parse_payload`.
 
@@ -54,6 +63,7 @@ def payload_columns(value: Column, parsed: Column, fallback_time: Column) -> dic
     name_v = parsed["name"]
     name_type = F.schema_of_variant(name_v)
     name_text = F.variant_get(name_v, "$", "string")
+    name_text = F.when(name_type.rlike("^(DECIMAL|DOUBLE|FLOAT)"), F.coalesce(_spelled(value, name_v), name_text)).otherwise(name_text)
     name_missing = name_v.isNull()
     name_is_null = F.is_variant_null(name_v)
     name_scalar = ~(name_type.startswith("OBJECT") | name_type.startswith("ARRAY"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelp.jobs.common import BANK_TRANSACTIONS, log, middle_seq, output_dir
-from kelp.plans import activity, balances, exact
+from kelp.operators import one_per_seq
+from kelp.plans import activity, audits, balances, exact
 
 
 def _tx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,10 +51,11 @@ def running_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
 def balance_changelog_json(spark: SparkSession, tables_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Balance updates as keyed JSON records, written as an output log (in
-    ``seq`` order) when a folder is available."""
-    records = balances.balance_changelog_json(_tx(spark, tables_dir))
+    ``seq`` order) when a folder is available. The order is set before the records
+    are formatted, since Spark computes what it sorts by range twice."""
+    updates = balances.running_balances(_tx(spark, tables_dir))
     target = output_dir(spark, "balance_changelog_json", out_dir)
-    records.repartitionByRange("seq").sortWithinPartitions("seq").write.parquet(f"{target}/accounts")
+    balances.balance_records(updates.repartitionByRange("seq").sortWithinPartitions("seq")).write.parquet(f"{target}/accounts")
     return spark.read.parquet(f"{target}/accounts")
 
 
@@ -81,9 +83,9 @@ def export_transactions(spark: SparkSession, tables_dir: str,
                         out_dir: str | None = None) -> DataFrame:
     """Accepted transactions as keyed JSON records, written in ``seq`` order
     when a folder is available."""
-    records = balances.export_transactions(_tx(spark, tables_dir))
+    transactions = balances.exported_transactions(_tx(spark, tables_dir))
     target = output_dir(spark, "export_transactions", out_dir)
-    records.repartitionByRange("seq").sortWithinPartitions("seq").write.parquet(f"{target}/transactions")
+    balances.transaction_records(transactions.repartitionByRange("seq").sortWithinPartitions("seq")).write.parquet(f"{target}/transactions")
     return spark.read.parquet(f"{target}/transactions")
 
 
@@ -174,3 +176,21 @@ def recent_account_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_account_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each account's number of transactions and balance, equal to the last bit in every run."""
     return exact.exact_balances(exact.exact_parts(decode_transactions(spark, tables_dir)))
+
+
+def balances_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every transaction with a valid time, the account's balance dated up to that day
+    as it was known when the transaction arrived, for audits."""
+    transactions = balances.decode_transactions(_tx(spark, tables_dir), F.lit(None).cast("timestamp"))
+    return audits.balances_as_known(transactions.where("time_ok"))
+
+
+def match_reversals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each withdrawal with the earlier deposit that it takes back, to reconcile corrections."""
+    return audits.match_reversals(decode_transactions(spark, tables_dir))
+
+
+def resend_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each account's balance is off because transactions were sent again."""
+    sent = balances.accepted(_tx(spark, tables_dir), extra=("value",))
+    return audits.resend_corrections(one_per_seq(sent.select("seq", "name", "amount", F.sha2("value", 256).alias("payload"))))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelp.jobs.common import COLOR_VOTES, log, middle_seq, output_dir
-from kelp.plans import votes
+from kelp.jobs.common import COLOR_UPSERTS, COLOR_VOTES, log, middle_seq, output_dir
+from kelp.plans import recorded, upserts, votes
 
 
 def _vote_log(spark: SparkSession, tables_dir: str, job: str, out_dir: str | None):
@@ -94,3 +94,14 @@ def approx_distinct_voters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyed_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`kelp.plans.votes.keyed_count_distinct` over the ``color_votes`` log of ``tables_dir``."""
     return votes.keyed_count_distinct(log(spark, tables_dir, COLOR_VOTES))
+
+
+def reconcile_user_colors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where users' current colors by vote differ from those that the other system has on record."""
+    return recorded.reconcile_user_colors(current_user_colors(spark, tables_dir), upserts.latest_by_key(log(spark, tables_dir, COLOR_UPSERTS)))
+
+
+def votes_with_recorded_color(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vote with the color that the other system had on record for the user at that time."""
+    cast = votes.accepted_votes(log(spark, tables_dir, COLOR_VOTES)).distinct()
+    return recorded.votes_with_recorded_color(cast, log(spark, tables_dir, COLOR_UPSERTS))

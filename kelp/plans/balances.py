@@ -173,9 +173,13 @@ def balance_changelog_json(log: DataFrame, fallback_time: Column | None = None,
                            width: int = RANGE_WIDTH) -> DataFrame:
     """Running balances as keyed JSON records: ``seq``, ``key`` (name),
     ``value``."""
-    rb = running_balances(log, fallback_time, width)
-    return rb.select("seq", F.col("name").alias("key"),
-                     balance_document(F.col("count"), F.col("balance"), F.col("time")).alias("value"))
+    return balance_records(running_balances(log, fallback_time, width))
+
+
+def balance_records(updates: DataFrame) -> DataFrame:
+    """Rows of :func:`running_balances` as keyed JSON records."""
+    return updates.select("seq", F.col("name").alias("key"),
+                          balance_document(F.col("count"), F.col("balance"), F.col("time")).alias("value"))
 
 
 def account_balances_json(log: DataFrame, fallback_time: Column | None = None,
@@ -230,7 +234,16 @@ def export_transactions(log: DataFrame, fallback_time: Column | None = None) ->
     """Accepted transactions as keyed records: ``seq``, ``key`` (name) and the
     JSON ``value``; the time is printed canonically when strict, else kept as
     written."""
-    tx = one_per_seq(accepted(log, fallback_time, extra=("time_text",)))
+    return transaction_records(exported_transactions(log, fallback_time))
+
+
+def exported_transactions(log: DataFrame, fallback_time: Column | None = None) -> DataFrame:
+    """Accepted transactions with the text of their time, one row per ``seq``."""
+    return one_per_seq(accepted(log, fallback_time, extra=("time_text",)))
+
+
+def transaction_records(tx: DataFrame) -> DataFrame:
+    """Rows of :func:`exported_transactions` as keyed JSON records."""
     shown_time = F.when(F.col("time_ok"), instant_text(F.col("time"))).otherwise(F.col("time_text"))
     return tx.select("seq", F.col("name").alias("key"),
                      transaction_document(F.col("name"), F.col("amount"), shown_time).alias("value"))

@@ -10,6 +10,7 @@ import pytest
 from kelp.jobs import balances, quality, upserts, votes, words
 from kelp.plans import balances as balance_sql
 from kelp.plans import quality as quality_sql
+from kelp.plans import recorded as recorded_sql
 from kelp.plans import upserts as upsert_sql
 from kelp.plans import votes as vote_sql
 from kelp.plans import words as word_sql
@@ -41,6 +42,7 @@ CASES = {
     "color_votes_by_day": (votes.color_votes_by_day, vote_sql.COLOR_VOTES_BY_DAY_SQL),
     "color_transitions": (votes.color_transitions, vote_sql.COLOR_TRANSITIONS_SQL),
     "keyed_count": (votes.keyed_count, vote_sql.KEYED_COUNT_SQL),
+    "reconcile_user_colors": (votes.reconcile_user_colors, recorded_sql.RECONCILE_USER_COLORS_SQL),
     "latest_by_key": (upserts.latest_by_key, upsert_sql.LATEST_BY_KEY_SQL),
     "upsert_color_counts": (upserts.upsert_color_counts, upsert_sql.UPSERT_COLOR_COUNTS_SQL),
     "compact_upsert_log": (upserts.compact_upsert_log, upsert_sql.COMPACT_UPSERT_LOG_SQL),
