@@ -85,3 +85,8 @@ def approx_top_words(spark: SparkSession, tables_dir: str, share: float = 0.001,
 def next_words(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The words that most often follow each word, for search suggestions."""
     return words.next_words(log(spark, tables_dir, TEXT_LINES), k)
+
+
+def line_keywords(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The words that set each line apart from the others, for tagging and search."""
+    return words.line_keywords(log(spark, tables_dir, TEXT_LINES), k)

@@ -120,6 +120,21 @@ def next_words(log: DataFrame, k: int = 3, parts: int = 64) -> DataFrame:
     return ranked.where(F.col("rank") <= k)
 
 
+def line_keywords(log: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` words that set each line apart from the others: ``seq``, ``rank``,
+    ``word`` and ``score``, ties by word.
+
+    The score is the word's occurrences in the line, times the logarithm of the number of
+    lines with a token over those that hold the word, to 6 decimals. Lines without tokens give no row.
+    The join on words has at most one row per line and word; adaptive execution splits very frequent words."""
+    n_lines = log.where(F.size(tokens(F.col("value"))) > 0).agg(F.count_distinct("seq")).first()[0]
+    inside = token_rows(log).groupBy("seq", "word").agg(F.count(F.lit(1)).alias("n"))
+    lines = inside.groupBy("word").agg(F.count(F.lit(1)).alias("lines"))
+    scored = inside.join(lines, "word").withColumn("score", F.round(F.col("n") * F.ln(F.lit(n_lines) / F.col("lines")), 6))
+    best = Window.partitionBy("seq").orderBy(F.col("score").desc(), "word")
+    return scored.select("seq", F.row_number().over(best).cast("int").alias("rank"), "word", "score").where(F.col("rank") <= k)
+
+
 def distinct_word_count(log: DataFrame) -> DataFrame:
     """One row: distinct ``words``, all ``tokens``, ``lines`` with a value."""
     per_word = word_count(log).select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -46,6 +47,19 @@ def test_next_words(spark):
         assert sorted(map(tuple, words.next_words(log, parts=parts).collect())) == sorted(want)
 
 
+def test_line_keywords(spark):
+    r = random.Random(4)
+    lines = [" ".join(["all", *r.choices(["a", "B", "c.", "", "d", "é", "😀"], k=r.randint(0, 9)), "z"]) for _ in range(100)] + [None, "all all"]
+    tokens = [Counter(line.lower().split(" ")) if line else {} for line in lines]
+    holds = Counter(w for t in tokens for w in t)
+    want = []
+    for seq, t in enumerate(tokens):
+        score = {w: round(n * math.log(sum(map(bool, tokens)) / holds[w]), 6) for w, n in t.items()}
+        want += [(seq, k + 1, w, score[w]) for k, w in enumerate(sorted(score, key=lambda w: (-score[w], w))[:5])]
+    got = words.line_keywords(spark.createDataFrame([(s, DAY, None, v) for s, v in enumerate(lines)], LOG)).collect()
+    assert sorted(map(tuple, got)) == want
+
+
 def test_recent_activity(spark):
     r = random.Random(3)
     span = dt.timedelta(minutes=1440)

@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from kelp import streaming as s
 from kelp.plans import balances, upserts, votes, words
 from kelp.sources import from_kafka_records, read_batch_log, write_log_segments
+from kelp.streaming.state import group_moves
 from tests.conftest import assert_same_rows
 from tests.logs import make_log
 
@@ -221,3 +223,24 @@ def test_running_stream_over_topic_records_publishes_keyed_records(spark, scratc
     expected = balances.export_transactions(log).select("key", "value").collect()
     assert_same_rows(spark.read.parquet(f"{scratch_dir}/published").collect(), expected)
     assert read_batch_log(spark, f"{scratch_dir}/out/rejects").count() == 2
+
+
+class _State:
+    """Stands in for one key's state between micro-batches."""
+
+    exists = False
+
+    def update(self, value):
+        self.get, self.exists = value, True
+
+
+def test_group_moves_list_groups_of_outdated_records():
+    state, counts = _State(), {}
+    for rows in ([(6, "red"), (4, "green")], [(5, "blue")], [(6, "red"), (7, None)], [(7, None)], [(8, "blue")]):
+        chunks = iter([pd.DataFrame([row], columns=["seq", "grp"]) for row in rows])
+        for moves in group_moves(("ann",), chunks, state):
+            for group, delta in moves.itertuples(index=False):
+                counts[group] = counts.get(group, 0) + delta
+        if rows == [(5, "blue")]:
+            assert counts == {"red": 1, "green": 0, "blue": 0}
+    assert counts == {"red": 0, "green": 0, "blue": 1}
