@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kelp import streaming as s
 from kelp.plans import balances, upserts, votes, words
 from kelp.sources import from_kafka_records, read_batch_log, write_log_segments
-from kelp.streaming.state import group_moves
+from kelp.streaming.state import balance_updates, group_moves
 from tests.conftest import assert_same_rows
 from tests.logs import make_log
 
@@ -244,3 +244,19 @@ def test_group_moves_list_groups_of_outdated_records():
         if rows == [(5, "blue")]:
             assert counts == {"red": 1, "green": 0, "blue": 0}
     assert counts == {"red": 0, "green": 0, "blue": 1}
+
+
+def test_balances_of_several_accounts_in_one_call():
+    """One call updates all accounts it gets, so its cost doesn't grow with their number."""
+    state = _State()
+
+    def updates(rows):
+        frame = pd.DataFrame(rows, columns=["seq", "log_partition", "log_offset", "name", "amount", "time_us"])
+        chunks = iter([frame[:1], frame[1:]])
+        return [tuple(x) for out in balance_updates((0,), chunks, state) for x in out.itertuples(index=False)]
+
+    assert updates([(2, 0, 1, "bo", 4.0, 5), (1, 0, 0, "ann", 0.1, 9), (3, 1, 0, "ann", 0.2, 7), (3, 1, 0, "ann", 0.2, 7)]) == [
+        (2, "bo", 1, 4.0, 5), (1, "ann", 1, 0.1, 9), (3, "ann", 2, 0.1 + 0.2, 9)]
+    assert updates([(3, 1, 0, "ann", 0.2, 7), (4, 0, 2, "ann", 0.3, 8), (5, 0, 3, "cy", -0.0, -1)]) == [
+        (4, "ann", 3, 0.1 + 0.2 + 0.3, 9), (5, "cy", 1, 0.0, 0)]
+    assert updates([(4, 0, 2, "ann", 0.3, 8)]) == []
