@@ -260,3 +260,13 @@ def test_balances_of_several_accounts_in_one_call():
     assert updates([(3, 1, 0, "ann", 0.2, 7), (4, 0, 2, "ann", 0.3, 8), (5, 0, 3, "cy", -0.0, -1)]) == [
         (4, "ann", 3, 0.1 + 0.2 + 0.3, 9), (5, "cy", 1, 0.0, 0)]
     assert updates([(4, 0, 2, "ann", 0.3, 8)]) == []
+
+
+def test_segments_of_several_files_are_read_together(spark, scratch_dir):
+    log = make_log(spark, TX * 20)
+    log_dir, out_dir, cp = _dirs(scratch_dir)
+    for part in (log.where("seq <= 100"), log.where("seq > 100")):
+        write_log_segments(part, log_dir, 1, files=4)
+        s.run_to_end(s.start_running_balances(spark, log_dir, out_dir, cp, files_per_batch=None))
+    assert len(spark.read.parquet(log_dir).inputFiles()) == 8
+    assert_same_rows(s.read_running_balances(spark, out_dir).collect(), balances.running_balances(log).collect())
