@@ -262,6 +262,15 @@ def test_balances_of_several_accounts_in_one_call():
     assert updates([(4, 0, 2, "ann", 0.3, 8)]) == []
 
 
+def test_moves_of_several_keys_in_one_call():
+    state, counts = _State(), {}
+    for rows in ([(1, "ann", "red"), (2, "bo", "red"), (3, "cy", "blue")], [(4, "bo", "blue"), (5, "cy", None), (0, "ann", "green")]):
+        for moves in group_moves((0,), iter([pd.DataFrame(rows, columns=["seq", "key", "grp"])]), state):
+            for group, delta in moves.itertuples(index=False):
+                counts[group] = counts.get(group, 0) + delta
+    assert counts == {"red": 1, "blue": 1, "green": 0}
+
+
 def test_segments_of_several_files_are_read_together(spark, scratch_dir):
     log = make_log(spark, TX * 20)
     log_dir, out_dir, cp = _dirs(scratch_dir)
