@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from kelp.functions import fold_case, long_to_bytes, tokens, utc_day
 from kelp.operators import (
     Running,
-    RANGE_WIDTH,
     distinct_estimate,
     fail_on_rejects,
     frequent_items,
@@ -22,6 +21,8 @@ from kelp.operators import (
 )
 from kelp.plans.sql_text import fold_sql, utc_day_sql
 
+WORD_RANGE_WIDTH = 1 << 14  # seq values; short, as a line can hold a frequent word many times
+
 
 def token_rows(log: DataFrame) -> DataFrame:
     """One row per token: ``seq``, ``log_ts``, ``pos`` (0-based) and ``word``."""
@@ -150,7 +151,7 @@ def distinct_word_count(log: DataFrame) -> DataFrame:
     )
 
 
-def word_count_updates(log: DataFrame, width: int = RANGE_WIDTH) -> DataFrame:
+def word_count_updates(log: DataFrame, width: int = WORD_RANGE_WIDTH) -> DataFrame:
     """The uncached changelog of the counts table: one row per token in
     (``seq``, ``pos``) order with the word's count up to and including it.
 

@@ -54,6 +54,21 @@ def test_top_words_ties_by_code_point(spark):
     assert [(r.rank, r.word, r["count"]) for r in top] == [(1, "a", 1), (2, "b", 1), (3, "c", 1)]
 
 
+def test_updates_of_a_frequent_word_are_spread_over_tasks(spark):
+    log = spark.range(200_000).select(F.col("id").alias("seq"), F.lit("a b a").alias("value"), F.timestamp_seconds(F.lit(0)).alias("log_ts"))
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = words.word_count_updates(log).where("word = 'a'").groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("count")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r[1] for r in rows) == max(r[2] for r in rows) == 400_000
+    assert len(rows) > 1
+
+
 def test_word_count_updates_one_row_per_token(spark):
     log = make_log(spark, ["a b a", "b", "a"])
     rows = words.word_count_updates(log, width=2).orderBy("seq", "pos").collect()
