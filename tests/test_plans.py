@@ -53,3 +53,8 @@ def test_counts_combine_map_side(logs):
 def test_as_of_cut_reaches_the_scan(logs):
     plan = _plan(words.word_count_as_of(logs["text_lines"], 100))
     assert "PushedFilters: [IsNotNull(seq), LessThanOrEqual(seq,100)]" in plan
+
+
+def test_payloads_are_parsed_once(logs):
+    plan = balances.accepted(logs["bank_transactions"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
