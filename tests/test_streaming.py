@@ -279,3 +279,14 @@ def test_segments_of_several_files_are_read_together(spark, scratch_dir):
         s.run_to_end(s.start_running_balances(spark, log_dir, out_dir, cp, files_per_batch=None))
     assert len(spark.read.parquet(log_dir).inputFiles()) == 8
     assert_same_rows(s.read_running_balances(spark, out_dir).collect(), balances.running_balances(log).collect())
+
+
+def test_balances_and_rejects_come_from_one_reading(spark, scratch_dir):
+    log = make_log(spark, [*TX, "{"])
+    log_dir, out_dir, cp = _dirs(scratch_dir)
+    write_log_segments(log, log_dir, 1)
+    queries = s.start_running_balances(spark, log_dir, out_dir, cp)
+    s.run_to_end(queries)
+    assert sum(p.numInputRows for p in queries[0].recentProgress) == log.count()
+    rejects = read_batch_log(spark, f"{out_dir}/rejects").select("seq", "value", "reason")
+    assert_same_rows(rejects.collect(), balances.rejected_transactions(log).collect())
