@@ -290,3 +290,17 @@ def test_balances_and_rejects_come_from_one_reading(spark, scratch_dir):
     assert sum(p.numInputRows for p in queries[0].recentProgress) == log.count()
     rejects = read_batch_log(spark, f"{out_dir}/rejects").select("seq", "value", "reason")
     assert_same_rows(rejects.collect(), balances.rejected_transactions(log).collect())
+
+
+def test_state_has_partitions_by_cores_not_by_tables(spark, scratch_dir):
+    log_dir, out_dir, cp = _dirs(scratch_dir)
+    write_log_segments(make_log(spark, VOTES), log_dir, 1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        s.run_to_end(s.start_favorite_color_counts(spark, log_dir, out_dir, cp))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    kept = spark.read.format("state-metadata").load(f"{cp}/favorite_color_counts").select("numPartitions").distinct().collect()
+    assert [row.numPartitions for row in kept] == [2 * spark.sparkContext.defaultParallelism]
