@@ -304,3 +304,18 @@ def test_state_has_partitions_by_cores_not_by_tables(spark, scratch_dir):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     kept = spark.read.format("state-metadata").load(f"{cp}/favorite_color_counts").select("numPartitions").distinct().collect()
     assert [row.numPartitions for row in kept] == [2 * spark.sparkContext.defaultParallelism]
+
+
+def test_upsert_counts_keep_few_state_partitions(spark, scratch_dir):
+    log_dir, out_dir, cp = _dirs(scratch_dir)
+    log = make_log(spark, ["red", "blue", None], keys=["a", "b", "a"])
+    write_log_segments(log, log_dir, 1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        s.run_to_end(s.start_upsert_color_counts(spark, log_dir, out_dir, cp))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert_same_rows(s.read_color_counts(spark, out_dir).collect(), upserts.upsert_color_counts(log).collect())
+    kept = spark.read.format("state-metadata").load(f"{cp}/upsert_color_counts").agg(F.max("numPartitions")).first()[0]
+    assert kept == 2 * spark.sparkContext.defaultParallelism
