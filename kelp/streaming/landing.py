@@ -1,9 +1,11 @@
 """Land the records of several topics in one raw table, each once, in any order.
 
 A topic can deliver a record again, or behind records with greater offsets. So for
-each block of a partition's offsets, the stream's state keeps which have been seen,
-as ranges: once a block is complete, that is a single range. Progress, state and
-output are committed together by the stream's checkpoint and Spark's file sink.
+each partition, the stream's state keeps which offsets have been seen, as ranges: once a
+block of offsets is complete, that is a single range. The blocks of a partition are dealt over
+a fixed number of states, so neither a busy partition nor one with gaps between its
+offsets makes them uneven or many. Progress, state and output are committed together by the
+stream's checkpoint and Spark's file sink.
 """
 
 from __future__ import annotations
@@ -17,7 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-BLOCK_BITS = 20  # 2**20 offsets have their state together
+from kelp.session import state_partitions
+
+BLOCK_BITS = 12  # 2**12 offsets have their state together
+SHARES = 16  # states of a partition
 LANDED = "topic string, seq bigint, log_partition int, log_offset bigint, log_ts timestamp, key string, value string"
 _COLUMNS = [part.split()[0] for part in LANDED.split(", ")]
 
@@ -38,14 +43,14 @@ def with_offsets(first: np.ndarray, last: np.ndarray, offsets: np.ndarray) -> tu
 
 
 def _unseen(_, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    first, last = (np.array(x, np.int64) for x in (state.get if state.exists else ([], [])))
+    first, last = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(2, -1)
     for frame in frames:
         frame = frame.drop_duplicates("log_offset")
         frame = frame[~covered(frame["log_offset"].to_numpy(), first, last)]
         if len(frame):
             first, last = with_offsets(first, last, frame["log_offset"].to_numpy())
             yield frame[_COLUMNS]
-    state.update((first.tolist(), last.tolist()))
+    state.update((np.concatenate([first, last]).tobytes(),))
 
 
 def start_landing(records: DataFrame, out_dir: str, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
@@ -61,10 +66,12 @@ def start_landing(records: DataFrame, out_dir: str, checkpoint_dir: str, every:
         "topic", F.col("seq").cast("bigint").alias("seq"), F.col("partition").cast("int").alias("log_partition"),
         F.col("offset").cast("bigint").alias("log_offset"), F.col("timestamp").alias("log_ts"),
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
-    landed = rows.withColumn("block", F.shiftright("log_offset", BLOCK_BITS)).groupBy("topic", "log_partition", "block").applyInPandasWithState(
-        _unseen, LANDED, "first array<bigint>, last array<bigint>", "append", GroupStateTimeout.NoTimeout)
+    share = F.pmod(F.xxhash64(F.shiftright("log_offset", BLOCK_BITS)), F.lit(SHARES))
+    landed = rows.withColumn("share", share).groupBy("topic", "log_partition", "share").applyInPandasWithState(
+        _unseen, LANDED, "ranges binary", "append", GroupStateTimeout.NoTimeout)
     writer = landed.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint_dir)
-    return writer.trigger(processingTime=every).start() if every else writer.trigger(availableNow=True).start()
+    with state_partitions(records.sparkSession):
+        return writer.trigger(processingTime=every).start() if every else writer.trigger(availableNow=True).start()
 
 
 def read_landed(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -38,3 +38,12 @@ def test_each_record_lands_once(spark, scratch_dir):
         landing.start_landing(stream, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
     got = landing.read_landed(spark, f"{scratch_dir}/out").collect()
     assert sorted(map(tuple, got), key=repr) == sorted(text, key=repr)
+
+
+def test_gaps_between_offsets_make_no_more_states(spark, scratch_dir):
+    rows = [("lines", 0, k << 20, dt.datetime(2026, 2, 1), None, b"x", k) for k in range(200)]
+    spark.createDataFrame(rows, BROKER).write.parquet(f"{scratch_dir}/in")
+    stream = spark.readStream.schema(BROKER).parquet(f"{scratch_dir}/in")
+    landing.start_landing(stream, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
+    assert landing.read_landed(spark, f"{scratch_dir}/out").count() == 200
+    assert 1 < spark.read.format("statestore").load(f"{scratch_dir}/checkpoint").count() <= landing.SHARES
