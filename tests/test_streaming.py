@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kelp import streaming as s
 from kelp.plans import balances, upserts, votes, words
 from kelp.sources import from_kafka_records, read_batch_log, write_log_segments
-from kelp.streaming.state import balance_updates, group_moves
+from kelp.streaming.state import balance_updates, group_moves, updates_and_rejects
 from tests.conftest import assert_same_rows
 from tests.logs import make_log
 
@@ -319,3 +319,18 @@ def test_upsert_counts_keep_few_state_partitions(spark, scratch_dir):
     assert_same_rows(s.read_color_counts(spark, out_dir).collect(), upserts.upsert_color_counts(log).collect())
     kept = spark.read.format("state-metadata").load(f"{cp}/upsert_color_counts").agg(F.max("numPartitions")).first()[0]
     assert kept == 2 * spark.sparkContext.defaultParallelism
+
+
+def test_rejects_pass_beside_balance_updates():
+    """Records made up for the test: a copy, and one that was rejected."""
+    rows = pd.DataFrame({"seq": [3, 1, 3, 2], "log_partition": 0, "log_offset": [3, 1, 3, 2], "name": ["Ann", "Ann", "Ann", None],
+                         "amount": [2.0, 1.0, 2.0, None], "time_us": [5, 9, 5, None], "value": [None, None, None, "x"],
+                         "reason": [None, None, None, "malformed_json"]})
+
+    class State:
+        exists = False
+        update = staticmethod(lambda value: None)
+
+    updates, rejects = updates_and_rejects((0,), iter([rows.iloc[:2], rows.iloc[2:]]), State)
+    assert updates[["seq", "name", "count", "balance", "time_us"]].values.tolist() == [[1, "Ann", 1, 1.0, 9], [3, "Ann", 2, 3.0, 9]]
+    assert rejects[["seq", "value", "reason"]].values.tolist() == [[2, "x", "malformed_json"]]
